@@ -1,0 +1,8 @@
+"""Reference SQL of the reports, collected by name.
+
+Each statement lives beside the code it checks (as a module constant); this
+module only gathers them. They are written for DuckDB over the stored tables
+registered as views under their own names.
+"""
+
+ORACLE_SQL: dict[str, str] = {}
