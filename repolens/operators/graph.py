@@ -103,45 +103,55 @@ def collaboration_components(edges: DataFrame, checkpoint_every: int = 4, max_ro
 def collaboration_centrality(
     edges: DataFrame,
     damping: float = 0.85,
-    tolerance: float = 1e-13,
-    max_rounds: int = 300,
-    check_every: int = 10,
+    tolerance: float = 1e-12,
+    max_rounds: int = 500,
+    check_every: int = 5,
+    broadcast_nodes: int = 2_000_000,
 ) -> DataFrame:
     """Weighted PageRank: r(v) = (1 - d) / N + d * sum over edges (u, v) of r(u) w(u, v) / W(u).
 
-    Power iteration from the uniform vector until the L1 change of one round
-    is below ``tolerance``. Scores are positive and sum to 1.
+    Power iteration from the uniform vector until one round changes the
+    scores by less than ``tolerance`` in L1 norm. Each round is one join of
+    the transition table (partitioned by source) with the scores and one
+    aggregate by target. Every node also has a zero-weight row to itself that
+    carries its previous score, so every node stays in the result and the
+    convergence check reads a single table. Scores are positive and sum to 1.
+
+    The score vector (one name and one double per node) is broadcast to the
+    join when the node count - known before the first round - is at most
+    ``broadcast_nodes``; larger graphs join by shuffle.
     """
     spark = edges.sparkSession
     checkpoint_root(spark)
     out_w = edges.groupBy("author_x").agg(F.sum("weight").alias("_W"))
-    transition = (
-        edges.join(out_w, "author_x")
-        .select(F.col("author_x").alias("u"), F.col("author_y").alias("v"), (F.col("weight") / F.col("_W")).alias("p"))
-        .checkpoint()
+    moves = edges.join(out_w, "author_x").select(
+        F.col("author_x").alias("u"),
+        F.col("author_y").alias("v"),
+        (F.col("weight") / F.col("_W")).alias("p"),
+        F.lit(False).alias("own"),
     )
-    nodes = transition.select(F.col("u").alias("author")).distinct().checkpoint()
-    n = nodes.select(F.count(F.lit(1)).cast("double")).scalar()
-    rank = nodes.withColumn("rank_score", F.lit(1.0) / n).checkpoint()
+    nodes = out_w.select(F.col("author_x").alias("u"))
+    stays = nodes.select("u", F.col("u").alias("v"), F.lit(0.0).alias("p"), F.lit(True).alias("own"))
+    transition = moves.unionByName(stays).repartition("u").checkpoint()
+    n = nodes.select(F.count(F.lit(1)).cast("double")).first()[0] or 0.0
+    small = n <= broadcast_nodes
+    base = F.lit(1.0 - damping) / n
+    rank = nodes.select("u", (F.lit(1.0) / n).alias("r")).checkpoint()
     for i in range(1, max_rounds + 1):
-        contrib = (
-            transition.join(rank.withColumnRenamed("author", "u"), "u")
-            .groupBy(F.col("v").alias("author"))
-            .agg(F.sum(F.col("rank_score") * F.col("p")).alias("_c"))
-        )
-        new = nodes.join(contrib, "author", "left").select(
-            "author", ((F.lit(1.0 - damping) / n) + F.lit(damping) * F.coalesce("_c", F.lit(0.0))).alias("rank_score")
-        )
-        if i % check_every == 0:
-            new = new.checkpoint()
-            delta = (
-                new.join(rank.withColumnRenamed("rank_score", "_old"), "author")
-                .select(F.sum(F.abs(F.col("rank_score") - F.col("_old"))))
-                .first()[0]
+        step = (
+            transition.join(F.broadcast(rank) if small else rank, "u")
+            .groupBy(F.col("v").alias("u"))
+            .agg(
+                (base + F.lit(damping) * F.sum(F.col("r") * F.col("p"))).alias("r"),
+                F.max(F.when(F.col("own"), F.col("r"))).alias("_prev"),
             )
-            rank = new
+        )
+        # Checkpoint every round: re-planning a growing chain of rounds costs
+        # more than writing one small table per round.
+        step = step.checkpoint()
+        rank = step.select("u", "r")
+        if i % check_every == 0 or i == max_rounds:
+            delta = step.select(F.sum(F.abs(F.col("r") - F.col("_prev")))).first()[0]
             if delta is None or delta < tolerance:
                 break
-        else:
-            rank = new
-    return rank
+    return rank.select(F.col("u").alias("author"), F.col("r").alias("rank_score"))
