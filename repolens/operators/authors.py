@@ -59,7 +59,7 @@ def avg_commits_per_active_day(commits: DataFrame) -> DataFrame:
 
 def most_common_word(commits: DataFrame) -> DataFrame:
     """Each author's most frequent subject word; ties to the smallest word."""
-    words = authored(distinct_commits(commits)).select(
+    words = authored(distinct_commits(commits, ["author", "message"])).select(
         "author", F.explode(subject_words("message")).alias("word")
     )
     counts = words.groupBy("author", "word").agg(F.count(F.lit(1)).alias("n"))
@@ -114,7 +114,7 @@ def active_hours(commits: DataFrame) -> DataFrame:
 
 def commits_by_repo(commits: DataFrame) -> DataFrame:
     """Distinct commits per author and repository, with the stored repository name."""
-    c = authored(distinct_commits(commits))
+    c = authored(distinct_commits(commits, ["author", "repo"]))
     return c.groupBy("author", "repo_id").agg(F.min("repo").alias("repo"), F.count(F.lit(1)).alias("commits"))
 
 

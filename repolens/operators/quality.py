@@ -27,7 +27,7 @@ def fork_shared_commits(commits: DataFrame) -> DataFrame:
 
 def parent_edges(commits: DataFrame) -> DataFrame:
     """(repo_id, commit, parent) for every named parent; '' and NULL name none."""
-    c = distinct_commits(commits)
+    c = distinct_commits(commits, ["parent_commit"])
     return c.select(*COMMIT_KEY, F.explode(F.split(F.coalesce("parent_commit", F.lit("")), " ")).alias("parent")).where(
         F.col("parent") != ""
     )

@@ -79,7 +79,7 @@ def file_commit_counts(changes: DataFrame) -> DataFrame:
 
 def repo_summary(commits: DataFrame, changes: DataFrame) -> DataFrame:
     """One overview row per repository with at least one commit."""
-    c = distinct_commits(commits)
+    c = distinct_commits(commits, ["author", "date", "repo"])
     base = c.withColumn("day", local_day("date")).groupBy("repo_id").agg(
         F.min("repo").alias("repo"),
         F.count(F.lit(1)).alias("commits"),

@@ -20,11 +20,22 @@ from repolens.sources.schemas import CHANGE_COLUMNS
 
 COMMIT_KEY = ["repo_id", "commit"]
 NO_FILE = "/dev/null"
+# The commit columns most reports need; passing the same set lets Spark reuse one shuffle.
+REPORT_COLUMNS = ("author", "date")
 
 
-def distinct_commits(commits: DataFrame) -> DataFrame:
-    """One row per (repo_id, commit); stored copies of a commit are identical."""
-    return commits.dropDuplicates(COMMIT_KEY)
+def distinct_commits(commits: DataFrame, columns: Iterable[str] | None = REPORT_COLUMNS) -> DataFrame:
+    """One row per (repo_id, commit) with the given columns (all when None).
+
+    Stored copies of a commit are identical, so a distinct over the key plus
+    the needed columns is exact. Rows are hash-partitioned on (repo_id,
+    commit) first: the deduplication then needs no further exchange, and
+    joins to change rows on the same key reuse this partitioning.
+    """
+    from repolens.sources.schemas import COMMIT_COLUMNS
+
+    keep = COMMIT_COLUMNS if columns is None else list(dict.fromkeys([*COMMIT_KEY, *columns]))
+    return commits.select(*keep).repartition(*COMMIT_KEY).distinct()
 
 
 def dated(commits: DataFrame) -> DataFrame:
@@ -122,7 +133,7 @@ def changes_for_commits(changes: DataFrame, commits: DataFrame) -> DataFrame:
 
 def attribute_changes(changes: DataFrame, commits: DataFrame) -> DataFrame:
     """Every distinct stored change row with its commit's author; orphans dropped."""
-    return matched_changes(changes, distinct_commits(commits), CHANGE_COLUMNS).select(*CHANGE_COLUMNS, "author")
+    return matched_changes(changes, distinct_commits(commits, ["author"]), CHANGE_COLUMNS).select(*CHANGE_COLUMNS, "author")
 
 
 def real_file(path: str = "dst_file"):

@@ -130,7 +130,7 @@ def stream_commit_log(spark: SparkSession, root: str) -> DataFrame:
         _table_stream(spark, root, "commit_log_lines"), loads.commit_log_batch_writer(store), store.root + "/_checkpoint"
     )
     q.awaitTermination()
-    return distinct_commits(store.commits())
+    return distinct_commits(store.commits(), None)
 
 
 def stream_patch_changes(spark: SparkSession, root: str) -> DataFrame:

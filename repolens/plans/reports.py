@@ -87,7 +87,7 @@ def author_name_variants(spark: SparkSession, root: str) -> DataFrame:
 
 
 def filter_date_range(spark: SparkSession, root: str, start: str = "2020-03-01", end: str = "2020-03-31") -> DataFrame:
-    return scope.filter_date_range(scope.distinct_commits(_commits(spark, root)), start, end)
+    return scope.filter_date_range(scope.distinct_commits(_commits(spark, root), None), start, end)
 
 
 def scope_commits(
@@ -98,7 +98,7 @@ def scope_commits(
     start: str = "2021-01-01",
     end: str = "2021-12-31",
 ) -> DataFrame:
-    return scope.distinct_commits(scope.scope_commits(_commits(spark, root), repo_id, list(authors_), start, end))
+    return scope.distinct_commits(scope.scope_commits(_commits(spark, root), repo_id, list(authors_), start, end), None)
 
 
 def changes_for_commits(spark: SparkSession, root: str, start: str = "2020-03-01", end: str = "2020-03-31") -> DataFrame:

@@ -96,7 +96,7 @@ def test_top_subject_words_bounds(spark, data_dir):
     from repolens.sources.tables import read_table
 
     commits = read_table(spark, f"{data_dir}/sf0.01", "git_commit_history")
-    counts = {r["word"]: r["n"] for r in distinct_commits(commits).select(F.explode(subject_words("message")).alias("word")).groupBy("word").agg(F.count(F.lit(1)).alias("n")).collect()}
+    counts = {r["word"]: r["n"] for r in distinct_commits(commits, ["message"]).select(F.explode(subject_words("message")).alias("word")).groupBy("word").agg(F.count(F.lit(1)).alias("n")).collect()}
     total = sum(counts.values())
     got = {r["word"]: r["n_estimate"] for r in approx.approx_top_subject_words(commits).collect()}
     assert len(got) <= 100

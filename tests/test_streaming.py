@@ -75,6 +75,6 @@ def test_streaming_commit_load_equals_batch_load(spark, data_dir, tmp_path):
     loads.start_load(_stream(spark, src, "commit_log_lines"), loads.commit_log_batch_writer(streamed), str(tmp_path / "ck")).awaitTermination()
     batch = st.HistoryStore(spark, str(tmp_path / "b"), base=odd).initialise()
     st.load_history_batch(batch, lines, read_table(spark, odd, "patch_records").limit(0)).collect()
-    s = distinct_commits(streamed.commits()).select(*COMMIT_COLUMNS)
-    b = distinct_commits(batch.commits()).select(*COMMIT_COLUMNS)
+    s = distinct_commits(streamed.commits(), None).select(*COMMIT_COLUMNS)
+    b = distinct_commits(batch.commits(), None).select(*COMMIT_COLUMNS)
     assert _rows(s) == _rows(b)
