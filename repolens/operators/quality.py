@@ -40,3 +40,85 @@ def missing_parent_commits(commits: DataFrame) -> DataFrame:
     return edges.join(held, ["repo_id", "parent"], "left_anti").select(
         "repo_id", "commit", F.col("parent").alias("missing_parent")
     )
+
+
+def _forest_depths(tree: DataFrame, tables, max_rounds: int) -> DataFrame:
+    """Number of commits on each node's path to its root in a forest given by (repo_id, commit, tp).
+
+    Pointer jumping: each round every node jumps to its pointer's pointer and
+    adds the pointer's distance, so a chain of length L finishes in
+    ceil(log2 L) rounds. Each round is written out and read back.
+    """
+    state, path = tables.keep(
+        tree.select(
+            "repo_id", "commit", F.col("tp").alias("a"),
+            F.when(F.col("tp").isNotNull(), 1).otherwise(0).cast("bigint").alias("s"),
+        ),
+        "jump",
+    )
+    for _ in range(max_rounds):
+        if state.where(F.col("a").isNotNull()).isEmpty():
+            return state.select("repo_id", "commit", (F.col("s") + 1).alias("generation"))
+        up = state.select("repo_id", F.col("commit").alias("a"), F.col("a").alias("_a2"), F.col("s").alias("_s2"))
+        nxt = state.join(up, ["repo_id", "a"], "left").select(
+            "repo_id", "commit", F.col("_a2").alias("a"), (F.col("s") + F.coalesce("_s2", F.lit(0))).alias("s")
+        )
+        state, new_path = tables.keep(nxt, "jump")
+        tables.release(path)
+        path = new_path
+    raise RuntimeError("parent chains did not resolve; the commit graph may contain a cycle")
+
+
+def commit_generation(commits: DataFrame, max_passes: int = 200, max_rounds: int = 64) -> DataFrame:
+    """Generation number of every stored commit: the number of commits on its longest parent chain.
+
+    Only parents stored under the same repo_id count; a commit with none has
+    generation 1. Exact and distributed without gathering any repository:
+
+    1. every commit gets a tree parent (its first stored parent);
+    2. depths in that forest come from pointer jumping (log2 of the chain
+       length rounds, see ``_forest_depths``);
+    3. every merge whose other parent is now deeper than its tree parent
+       switches to it, and step 2 runs again.
+
+    Depths only grow, and at the fixed point each commit's depth is one more
+    than its deepest parent's, which is the generation number. Intermediate
+    tables live under the session's checkpoint folder.
+    """
+    from repolens.plans.workspace import RoundTables
+
+    tables = RoundTables(commits.sparkSession, "commit_generation")
+    c = distinct_commits(commits, ["parent_commit"])
+    nodes = c.select(*COMMIT_KEY)
+    named = c.select(*COMMIT_KEY, F.posexplode(F.split(F.coalesce("parent_commit", F.lit("")), " ")).alias("pos", "parent"))
+    stored = nodes.select("repo_id", F.col("commit").alias("parent"))
+    edges, _ = tables.keep(named.where(F.col("parent") != "").join(stored, ["repo_id", "parent"], "left_semi"), "edges")
+    first = edges.groupBy(*COMMIT_KEY).agg(F.min(F.struct("pos", "parent")).alias("_f"))
+    tree, tree_path = tables.keep(
+        nodes.join(first.select(*COMMIT_KEY, F.col("_f.parent").alias("tp")), COMMIT_KEY, "left"), "tree"
+    )
+    merge_keys = edges.groupBy(*COMMIT_KEY).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > 1).select(*COMMIT_KEY)
+    merges, _ = tables.keep(edges.join(merge_keys, COMMIT_KEY, "left_semi").select(*COMMIT_KEY, "parent"), "merges")
+    for _ in range(max_passes):
+        depth = _forest_depths(tree, tables, max_rounds)
+        parent_depth = depth.select("repo_id", F.col("commit").alias("parent"), F.col("generation").alias("pd"))
+        best = (
+            merges.join(parent_depth, ["repo_id", "parent"])
+            .groupBy(*COMMIT_KEY)
+            .agg(F.max(F.struct("pd", "parent")).alias("_b"))
+        )
+        current = tree.where(F.col("tp").isNotNull()).join(
+            parent_depth.withColumnsRenamed({"parent": "tp", "pd": "_tpd"}), ["repo_id", "tp"]
+        )
+        switch, _ = tables.keep(
+            current.join(best, COMMIT_KEY).where(F.col("_b.pd") > F.col("_tpd")).select(*COMMIT_KEY, F.col("_b.parent").alias("_new")),
+            "switch",
+        )
+        if switch.isEmpty():
+            return depth.select("repo_id", "commit", F.col("generation").cast("bigint"))
+        tree, new_tree_path = tables.keep(
+            tree.join(switch, COMMIT_KEY, "left").select(*COMMIT_KEY, F.coalesce("_new", "tp").alias("tp")), "tree"
+        )
+        tables.release(tree_path)
+        tree_path = new_tree_path
+    raise RuntimeError("generation numbers did not converge")

@@ -278,6 +278,10 @@ def missing_parent_commits(spark: SparkSession, root: str) -> DataFrame:
     return quality.missing_parent_commits(_commits(spark, root))
 
 
+def commit_generation(spark: SparkSession, root: str) -> DataFrame:
+    return quality.commit_generation(_commits(spark, root))
+
+
 # Approximate
 
 

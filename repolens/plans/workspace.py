@@ -37,3 +37,35 @@ def run_folder(spark: SparkSession, job: str) -> str:
     """A fresh, uniquely named folder for one run of ``job`` under the checkpoint root."""
     stamp = _dt.datetime.now(_dt.timezone.utc).strftime("%Y%m%dT%H%M%S")
     return f"{checkpoint_root(spark)}/repolens-runs/{job}-{stamp}-{uuid.uuid4().hex[:8]}"
+
+
+class RoundTables:
+    """Cut lineage in iterative jobs by writing each round as a parquet table and reading it back.
+
+    Tables go under one fresh folder below the checkpoint root. Unlike
+    ``DataFrame.checkpoint()``, a table read back carries no trace of the
+    plan that produced it, so iterations whose rounds join their own state
+    keep a constant planning cost. ``release`` removes a table this object
+    wrote once a later round has replaced it.
+    """
+
+    def __init__(self, spark: SparkSession, job: str):
+        self.spark = spark
+        self.folder = run_folder(spark, job)
+        self._n = 0
+        self._mine: set[str] = set()
+
+    def keep(self, df, name: str = "round"):
+        self._n += 1
+        path = f"{self.folder}/{name}-{self._n:05d}"
+        df.write.parquet(path)
+        self._mine.add(path)
+        return self.spark.read.schema(df.schema).parquet(path), path
+
+    def release(self, path: str | None) -> None:
+        if path is None or path not in self._mine:
+            return
+        jvm = self.spark.sparkContext._jvm
+        p = jvm.org.apache.hadoop.fs.Path(path)
+        p.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).delete(p, True)
+        self._mine.discard(path)

@@ -102,3 +102,58 @@ def test_top_subject_words_bounds(spark, data_dir):
     assert len(got) <= 100
     assert all(abs(got[w] - counts[w]) <= 0.001 * total and counts[w] >= 0.001 * total for w in got)
     assert all(w in got for w, n in counts.items() if n > 0.01 * total)
+
+
+def _generations_by_search(rows):
+    """Longest parent chain per commit by depth-first search (same repository parents only)."""
+    stored = {(r[0], r[1]) for r in rows}
+    parents = {(r[0], r[1]): [p for p in (r[2] or "").split(" ") if p and (r[0], p) in stored] for r in rows}
+    gen = {}
+    for start in parents:
+        stack = [start]
+        while stack:
+            v = stack[-1]
+            if v in gen:
+                stack.pop()
+                continue
+            todo = [(v[0], p) for p in parents[v] if (v[0], p) not in gen]
+            if todo:
+                stack.extend(todo)
+                continue
+            gen[v] = 1 + max((gen[(v[0], p)] for p in parents[v]), default=0)
+            stack.pop()
+    return gen
+
+
+def test_commit_generation_matches_search(spark, data_dir):
+    from repolens.operators.quality import commit_generation
+    from repolens.sources.tables import read_table
+
+    commits = read_table(spark, f"{data_dir}/odd", "git_commit_history")
+    got = {(r["repo_id"], r["commit"]): r["generation"] for r in commit_generation(commits).collect()}
+    rows = commits.select("repo_id", "commit", "parent_commit").distinct().collect()
+    assert got == _generations_by_search(rows)
+
+
+def test_commit_generation_long_chain_and_merges(spark):
+    from repolens.operators.quality import commit_generation
+    from repolens.sources.schemas import COMMITS
+
+    # Made-up history: a 3000-commit chain, a side branch longer than the
+    # main line before a merge, and a parent stored only in another repository.
+    rows, prev = [], ""
+    for i in range(3000):
+        h = f"m{i:05d}"
+        rows.append((h, prev, "a", None, None, "r", 1))
+        prev = h
+    side = "m00010"
+    for i in range(50):
+        h = f"s{i:05d}"
+        rows.append((h, side, "b", None, None, "r", 1))
+        side = h
+    rows.append(("merge", f"m00020 {side}", "a", None, None, "r", 1))
+    rows.append(("x", "m00005", "c", None, None, "fork", 2))
+    got = {(r["repo_id"], r["commit"]): r["generation"] for r in commit_generation(spark.createDataFrame(rows, COMMITS)).collect()}
+    assert got[(1, "m02999")] == 3000
+    assert got[(1, "merge")] == 11 + 50 + 1
+    assert got[(2, "x")] == 1
