@@ -72,30 +72,36 @@ def collaboration_links(edges: DataFrame, nodes: DataFrame) -> DataFrame:
     )
 
 
-def collaboration_components(edges: DataFrame, checkpoint_every: int = 4, max_rounds: int = 1000) -> DataFrame:
+def collaboration_components(edges: DataFrame, max_rounds: int = 1000) -> DataFrame:
     """Connected groups of authors; each is named by its smallest author name.
 
     Min-label propagation: every round each author takes the smallest label
-    among itself and its neighbours, until no label changes. The number of
-    rounds is the graph's diameter.
+    among itself and its neighbours, until no label changes; the number of
+    rounds is the graph's diameter. Each round's labels are written out and
+    read back, so the comparison with the previous round never replays
+    earlier rounds.
     """
-    spark = edges.sparkSession
-    checkpoint_root(spark)
-    links = edges.select(F.col("author_x").alias("src"), F.col("author_y").alias("dst")).distinct()
-    labels = links.select(F.col("src").alias("author")).distinct().withColumn("component", F.col("author"))
-    for i in range(1, max_rounds + 1):
+    from repolens.plans.workspace import RoundTables
+
+    tables = RoundTables(edges.sparkSession, "collaboration_components")
+    links, _ = tables.keep(edges.select(F.col("author_x").alias("src"), F.col("author_y").alias("dst")).distinct(), "links")
+    labels, path = tables.keep(links.select(F.col("src").alias("author")).distinct().withColumn("component", F.col("author")), "labels")
+    for _ in range(max_rounds):
         offers = links.join(labels.withColumnRenamed("author", "src"), "src").select(
-            F.col("dst").alias("author"), F.col("component")
+            F.col("dst").alias("author"), F.col("component").alias("_offer")
         )
-        new = labels.unionByName(offers).groupBy("author").agg(F.min("component").alias("component"))
-        new = new.checkpoint() if i % checkpoint_every == 0 else new
-        changed = new.join(labels.withColumnRenamed("component", "_old"), "author").where(
-            F.col("component") < F.col("_old")
+        best = offers.groupBy("author").agg(F.min("_offer").alias("_offer"))
+        new = labels.join(best, "author", "left").select(
+            "author",
+            F.least("component", F.coalesce("_offer", "component")).alias("component"),
+            (F.col("_offer") < F.col("component")).alias("_changed"),
         )
-        if changed.isEmpty():
-            labels = new
+        new, new_path = tables.keep(new, "labels")
+        tables.release(path)
+        path = new_path
+        labels = new.select("author", "component")
+        if new.where(F.col("_changed")).isEmpty():
             break
-        labels = new
     sizes = labels.groupBy("component").agg(F.count(F.lit(1)).alias("size"))
     return labels.join(sizes, "component").select("author", "component", "size")
 
