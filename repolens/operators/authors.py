@@ -43,7 +43,11 @@ def activity_bounds(commits: DataFrame, by: str = "author") -> DataFrame:
 
 def author_totals(commits: DataFrame) -> DataFrame:
     """Distinct commits and distinct repositories per author."""
-    c = authored(distinct_commits(commits))
+    return _totals(distinct_commits(commits))
+
+
+def _totals(distinct: DataFrame) -> DataFrame:
+    c = authored(distinct)
     return c.groupBy("author").agg(
         F.count(F.lit(1)).alias("total_commits"), F.count_distinct("repo_id").alias("repo_count")
     )
@@ -51,7 +55,11 @@ def author_totals(commits: DataFrame) -> DataFrame:
 
 def avg_commits_per_active_day(commits: DataFrame) -> DataFrame:
     """Mean commits over the days an author committed at all, rounded half-even to 0.1."""
-    daily = authored(dated(distinct_commits(commits))).groupBy("author", "day").agg(F.count(F.lit(1)).alias("n"))
+    return _avg_per_day(distinct_commits(commits))
+
+
+def _avg_per_day(distinct: DataFrame) -> DataFrame:
+    daily = authored(dated(distinct)).groupBy("author", "day").agg(F.count(F.lit(1)).alias("n"))
     return daily.groupBy("author").agg(
         F.bround(F.sum("n") / F.count(F.lit(1)), 1).alias("avg_commits")
     )
@@ -59,7 +67,11 @@ def avg_commits_per_active_day(commits: DataFrame) -> DataFrame:
 
 def most_common_word(commits: DataFrame) -> DataFrame:
     """Each author's most frequent subject word; ties to the smallest word."""
-    words = authored(distinct_commits(commits, ["author", "message"])).select(
+    return _top_word(distinct_commits(commits, ["author", "message"]))
+
+
+def _top_word(distinct: DataFrame) -> DataFrame:
+    words = authored(distinct).select(
         "author", F.explode(subject_words("message")).alias("word")
     )
     counts = words.groupBy("author", "word").agg(F.count(F.lit(1)).alias("n"))
@@ -69,7 +81,11 @@ def most_common_word(commits: DataFrame) -> DataFrame:
 
 def most_active_weekday(commits: DataFrame) -> DataFrame:
     """Each author's weekday (0 = Monday) with most commits; ties to the smallest weekday."""
-    c = authored(dated(distinct_commits(commits))).withColumn("weekday", weekday_index("day"))
+    return _top_weekday(distinct_commits(commits))
+
+
+def _top_weekday(distinct: DataFrame) -> DataFrame:
+    c = authored(dated(distinct)).withColumn("weekday", weekday_index("day"))
     counts = c.groupBy("author", "weekday").agg(F.count(F.lit(1)).alias("n"))
     best = counts.groupBy("author").agg(F.min(F.struct((-F.col("n")).alias("neg_n"), F.col("weekday"))).alias("b"))
     return best.select(
@@ -146,12 +162,16 @@ def files_per_repo(commits: DataFrame, changes: DataFrame) -> DataFrame:
 
 
 def author_profile(commits: DataFrame) -> DataFrame:
-    """One row per author: totals, repositories, daily average, favourite word and weekday."""
-    base = author_totals(commits)
+    """One row per author: totals, repositories, daily average, favourite word and weekday.
+
+    The commits are deduplicated once, and all four parts read that result.
+    """
+    dc = distinct_commits(commits, ["author", "date", "message"])
     return (
-        base.join(avg_commits_per_active_day(commits), "author", "left")
-        .join(most_common_word(commits).select("author", F.col("word").alias("top_word")), "author", "left")
-        .join(most_active_weekday(commits).select("author", "weekday", "weekday_name"), "author", "left")
+        _totals(dc)
+        .join(_avg_per_day(dc), "author", "left")
+        .join(_top_word(dc).select("author", F.col("word").alias("top_word")), "author", "left")
+        .join(_top_weekday(dc).select("author", "weekday", "weekday_name"), "author", "left")
         .select("author", "total_commits", "repo_count", "avg_commits", "top_word", "weekday", "weekday_name")
     )
 

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from repolens.functions.scaling import scale_across
 from repolens.functions.taxonomy import BACKEND_LANGUAGES, FRONTEND_LANGUAGES
 from repolens.operators.languages import author_languages, language_scores, language_usage
-from repolens.operators.productivity import developer_productivity, developer_regularity
+from repolens.operators.productivity import developer_productivity
 
 # Weights (experience, activity, recency) per priority; 'stability' uses
 # 5 x regularity in place of recency.
@@ -53,8 +53,10 @@ def team_features(
     """Productivity, languages and regularity joined per author, with the three scores."""
     prod = developer_productivity(commits, changes, line_counts)
     langs = author_languages(language_scores(language_usage(commits, changes), "fullstack"))
-    reg = developer_regularity(commits).select("author", "regularity")
-    joined = prod.join(langs.select("author", "primary_language", "languages"), "author", "left").join(reg, "author", "left")
+    # Regularity (active days over the active period) is productivity's activity frequency.
+    joined = prod.withColumn("regularity", F.col("activity_frequency")).join(
+        langs.select("author", "primary_language", "languages"), "author", "left"
+    )
     if scaling == "rowwise":
         scored = joined.withColumns(
             {
@@ -159,32 +161,49 @@ MAX_TEAM = min(max(3, math.ceil(1000 / 50)), max(2, math.floor(math.sqrt(1000)))
 
 
 def ranked_candidates(features: DataFrame) -> DataFrame:
-    """Candidate lists for every priority and both selection modes.
+    """Candidate lists for every priority and both selection modes, in one plan.
 
     Rows ``(priority, fullstack, rank, author, total_score, candidates)``:
     ``fullstack=False`` ranks all authors, ``True`` ranks the full-stack
-    picks. Only ranks up to the largest possible team size are kept, so the
-    result has a fixed upper bound on its size.
+    picks. Each author row is fanned out to the four priorities with
+    ``explode`` (a generator, not a join) and ranked by windows partitioned
+    by priority over author-grain rows. Only ranks up to the largest possible
+    team are kept, so the result has a fixed bound of 4 x (20 + 5) rows.
     """
-    parts = []
+    per_priority = features.withColumn("_p", F.explode(F.array(*[F.lit(p) for p in PRIORITIES])))
+    score = None
     for p in PRIORITIES:
-        scored = score_team(features, p)
-        n_all = scored.select(F.count(F.lit(1))).scalar()
-        everyone = scored.where(F.col("rank") <= MAX_TEAM).select(
-            F.lit(p).alias("priority"), F.lit(False).alias("fullstack"), "rank", "author", "total_score",
-            n_all.alias("candidates"),
-        )
-        picks = fullstack_team(scored)
-        n_picks = picks.select(F.count(F.lit(1))).scalar()
-        stack = picks.select(
-            F.lit(p).alias("priority"), F.lit(True).alias("fullstack"), "rank", "author", "total_score",
-            n_picks.alias("candidates"),
-        )
-        parts += [everyone, stack]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+        expr = total_score(p)
+        score = F.when(F.col("_p") == p, expr) if score is None else score.when(F.col("_p") == p, expr)
+    scored = per_priority.withColumn("total_score", score).withColumnRenamed("_p", "priority")
+    order = [F.col("total_score").desc(), F.col("author").asc()]
+    by_priority = Window.partitionBy("priority")
+    ranked = scored.withColumn("rank", F.row_number().over(by_priority.orderBy(*order)).cast("int")).withColumn(
+        "candidates", F.count(F.lit(1)).over(by_priority)
+    )
+    everyone = ranked.where(F.col("rank") <= MAX_TEAM).select(
+        "priority", F.lit(False).alias("fullstack"), "rank", "author", "total_score", "candidates"
+    )
+    # Full-stack picks: the best back-end and front-end author per priority, then the best others.
+    role = (
+        F.when(F.col("primary_language").isin(BACKEND_LANGUAGES), F.lit("backend"))
+        .when(F.col("primary_language").isin(FRONTEND_LANGUAGES), F.lit("frontend"))
+    )
+    by_role = Window.partitionBy("priority", "_role").orderBy(*order)
+    with_role = ranked.withColumn("_role", role).withColumn("_role_rank", F.row_number().over(by_role))
+    specialist = F.col("_role").isNotNull() & (F.col("_role_rank") == 1)
+    others = with_role.where(~specialist).withColumn(
+        "_other_rank", F.row_number().over(Window.partitionBy("priority").orderBy(*order))
+    )
+    picks = with_role.where(specialist).select("priority", "author", "total_score").unionByName(
+        others.where(F.col("_other_rank") <= 3).select("priority", "author", "total_score")
+    )
+    stack = picks.withColumn("rank", F.row_number().over(by_priority.orderBy(*order)).cast("int")).withColumn(
+        "candidates", F.count(F.lit(1)).over(by_priority)
+    )
+    return everyone.unionByName(
+        stack.select("priority", F.lit(True).alias("fullstack"), "rank", "author", "total_score", "candidates")
+    )
 
 
 def developer_ratings(features: DataFrame) -> DataFrame:

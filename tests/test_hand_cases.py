@@ -130,3 +130,20 @@ def test_results_do_not_depend_on_session_time_zone(spark):
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
     assert before == after
+
+
+def test_candidate_lists_match_per_priority_selection(spark, data_dir):
+    from repolens.sources.tables import read_table
+
+    folder = f"{data_dir}/sf0.01"
+    features = team.team_features(read_table(spark, folder, "git_commit_history"), read_table(spark, folder, "git_diff")).checkpoint()
+    cands = team.ranked_candidates(features).collect()
+    for p in team.PRIORITIES:
+        scored = team.score_team(features, p)
+        everyone = [(r["rank"], r["author"]) for r in scored.where(f"rank <= {team.MAX_TEAM}").orderBy("rank").collect()]
+        picks = [(r["rank"], r["author"]) for r in team.fullstack_team(scored).orderBy("rank").collect()]
+        got_all = sorted((r["rank"], r["author"]) for r in cands if r["priority"] == p and not r["fullstack"])
+        got_stack = sorted((r["rank"], r["author"]) for r in cands if r["priority"] == p and r["fullstack"])
+        assert got_all == everyone and got_stack == picks
+        n = scored.count()
+        assert {r["candidates"] for r in cands if r["priority"] == p and not r["fullstack"]} == {n}
