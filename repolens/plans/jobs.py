@@ -106,9 +106,7 @@ def export_registry_csv(spark: SparkSession, root: str, run_date: _dt.date | Non
 
 def recommend_team(spark: SparkSession, root: str) -> DataFrame:
     """Answer every project request; write the teams and the rejected requests."""
-    features = team.team_features(
-        read_table(spark, root, "git_commit_history"), read_table(spark, root, "git_diff")
-    ).checkpoint()
+    features = team.team_features(read_table(spark, root, "git_commit_history"), read_table(spark, root, "git_diff"))
     result = recommend_teams(read_table(spark, root, "project_requests"), features)
     return write_team_results(result, run_folder(spark, "recommend_team"))
 
