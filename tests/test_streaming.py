@@ -78,3 +78,23 @@ def test_streaming_commit_load_equals_batch_load(spark, data_dir, tmp_path):
     s = distinct_commits(streamed.commits(), None).select(*COMMIT_COLUMNS)
     b = distinct_commits(batch.commits(), None).select(*COMMIT_COLUMNS)
     assert _rows(s) == _rows(b)
+
+
+def test_streaming_patch_load_equals_batch_load_and_survives_replay(spark, data_dir, tmp_path):
+    from repolens.sources.schemas import CHANGE_COLUMNS
+
+    odd = f"{data_dir}/odd"
+    records = read_table(spark, odd, "patch_records")
+    src = str(tmp_path / "records")
+    _split_into_files(spark, records, src, 3)
+    streamed = st.HistoryStore(spark, str(tmp_path / "s"), base=odd).initialise()
+    for _ in range(2):  # the second run restarts on the same checkpoint
+        loads.start_load(_stream(spark, src, "patch_records"), loads.patch_batch_writer(streamed), str(tmp_path / "ck")).awaitTermination()
+    # A late repeat of every record, through a fresh checkpoint: nothing new may be appended.
+    loads.start_load(_stream(spark, src, "patch_records"), loads.patch_batch_writer(streamed), str(tmp_path / "ck2")).awaitTermination()
+    batch = st.HistoryStore(spark, str(tmp_path / "b"), base=odd).initialise()
+    st.load_history_batch(batch, read_table(spark, odd, "commit_log_lines").limit(0), records).collect()
+    s = streamed.changes().select(*CHANGE_COLUMNS)
+    b = batch.changes().select(*CHANGE_COLUMNS)
+    assert s.count() == b.count()
+    assert _rows(s) == _rows(b)
