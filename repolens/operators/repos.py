@@ -104,3 +104,52 @@ def repo_summary(commits: DataFrame, changes: DataFrame) -> DataFrame:
         F.coalesce("lines_deleted", F.lit(0)).cast("bigint").alias("lines_deleted"),
         F.coalesce("files", F.lit(0)).cast("bigint").alias("files"),
     )
+
+
+def file_hotspots(commits: DataFrame, changes: DataFrame) -> DataFrame:
+    """Churn per repository, file and calendar quarter of the commit's wall-clock day.
+
+    lines_changed sums count_add + count_del over the distinct change rows
+    (every side row counting, like the other line totals); commits and
+    authors are distinct counts. Only real paths and dated commits count.
+    """
+    dc = dated(distinct_commits(commits))
+    ch = matched_changes(changes, dc, ["dst_file", "count_add", "count_del"], ["author", "day"]).where(real_file())
+    return (
+        ch.withColumn("quarter", F.trunc("day", "quarter"))
+        .groupBy("repo_id", "dst_file", "quarter")
+        .agg(
+            F.sum(F.col("count_add") + F.col("count_del")).cast("bigint").alias("lines_changed"),
+            F.count_distinct("commit").alias("commits"),
+            F.count_distinct("author").alias("authors"),
+        )
+    )
+
+
+def bus_factor(commits: DataFrame, changes: DataFrame, share: float = 0.5) -> DataFrame:
+    """Per repository: the fewest authors whose changed lines reach ``share`` of its total.
+
+    Authors are ranked by changed lines (ties by name); the window runs over
+    one row per (repository, author). Repositories without changed lines by a
+    known author have no row.
+    """
+    per_author = change_totals(commits, changes).select(
+        "repo_id", "author", (F.col("lines_added") + F.col("lines_deleted")).alias("lines")
+    )
+    w = Window.partitionBy("repo_id").orderBy(F.col("lines").desc(), F.col("author").asc())
+    running = per_author.withColumns(
+        {
+            "_rank": F.row_number().over(w),
+            "_cum": F.sum("lines").over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow)),
+            "_total": F.sum("lines").over(Window.partitionBy("repo_id")),
+        }
+    )
+    return (
+        running.where(F.col("_total") > 0)
+        .groupBy("repo_id")
+        .agg(
+            F.count(F.lit(1)).alias("authors"),
+            F.max("_total").cast("bigint").alias("lines_changed"),
+            F.min(F.when(F.col("_cum") >= F.lit(share) * F.col("_total"), F.col("_rank"))).cast("int").alias("bus_factor"),
+        )
+    )

@@ -30,6 +30,48 @@ def open_store(spark: SparkSession, root: str, job: str) -> st.HistoryStore:
     return st.HistoryStore(spark, run_folder(spark, job), base=root).initialise()
 
 
+def _quarantine(spark: SparkSession, job: str, kind: str, rejected: DataFrame) -> None:
+    """Write rejected input rows, stamped with the time, to the job's run folder."""
+    folder = run_folder(spark, job)
+    rejected.withColumn("quarantined_at", F.current_timestamp()).write.parquet(f"{folder}/_quarantine/{kind}")
+
+
+def ingest_commit_log(spark: SparkSession, root: str) -> DataFrame:
+    """Parse the commit-log export; rejected lines go to quarantine with their path and text."""
+    from repolens.sources.commit_log import ingest_commit_log as parse
+
+    parsed = parse(read_table(spark, root, "commit_log_lines"), read_table(spark, root, "repo_path"))
+    _quarantine(spark, "ingest_commit_log", "commit_log_lines", parsed.rejected)
+    return parsed.commits
+
+
+def parse_patch_hunks(spark: SparkSession, root: str) -> DataFrame:
+    """Parse the patch export into hunks; records without a commit line go to quarantine."""
+    from repolens.sources.patches import parse_patch_hunks as parse
+
+    parsed = parse(read_table(spark, root, "patch_records"))
+    _quarantine(spark, "parse_patch_hunks", "patch_records", parsed.rejected)
+    return parsed.rows
+
+
+def ingest_patch_changes(spark: SparkSession, root: str) -> DataFrame:
+    """Turn the patch export into change rows; records without a commit line go to quarantine."""
+    from repolens.sources.patches import ingest_patch_changes as parse
+
+    parsed = parse(read_table(spark, root, "patch_records"), read_table(spark, root, "repo_path"))
+    _quarantine(spark, "ingest_patch_changes", "patch_records", parsed.rejected)
+    return parsed.rows
+
+
+def expand_repo_listings(spark: SparkSession, root: str) -> DataFrame:
+    """One row per listed clone URL; bodies that are not JSON arrays go to quarantine with owner and fetch time."""
+    from repolens.sources.listings import expand_repo_listings as expand
+
+    out = expand(read_table(spark, root, "repo_listings"))
+    _quarantine(spark, "expand_repo_listings", "repo_listings", out.quarantined)
+    return out.repos
+
+
 def register_repos(spark: SparkSession, root: str) -> DataFrame:
     """Register every exported repository path; return the whole registry."""
     store = open_store(spark, root, "register_repos")

@@ -154,6 +154,23 @@ SELECT c.repo_id, c.author, f.category, count(*) AS commits
 FROM c LEFT JOIN f ON c.repo_id = f.repo_id AND c."commit" = f."commit"
 WHERE c.author IS NOT NULL GROUP BY ALL"""
 
+FILE_HOTSPOTS_SQL = _with(_C, _CD, _D) + f"""
+SELECT d.repo_id, d.dst_file, date_trunc('quarter', cd.day)::DATE AS quarter,
+       sum(d.count_add + d.count_del)::BIGINT AS lines_changed, count(DISTINCT d."commit") AS commits,
+       count(DISTINCT cd.author) AS authors
+FROM d JOIN cd ON d.repo_id = cd.repo_id AND d."commit" = cd."commit"
+WHERE d.dst_file IS NOT NULL AND d.dst_file <> '/dev/null'
+GROUP BY ALL"""
+
+BUS_FACTOR_SQL = _with(_C, _D, _M) + """
+, a AS (SELECT repo_id, author, sum(count_add + count_del) AS lines FROM m WHERE author IS NOT NULL GROUP BY ALL),
+r AS (SELECT *, row_number() OVER (PARTITION BY repo_id ORDER BY lines DESC, author) AS rk,
+             sum(lines) OVER (PARTITION BY repo_id ORDER BY lines DESC, author ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS cum,
+             sum(lines) OVER (PARTITION BY repo_id) AS total FROM a)
+SELECT repo_id, count(*) AS authors, max(total)::BIGINT AS lines_changed,
+       min(CASE WHEN cum >= 0.5 * total THEN rk END)::INTEGER AS bus_factor
+FROM r WHERE total > 0 GROUP BY repo_id"""
+
 PARTICIPATION_HISTORY_SQL = _with(_C, _CD) + """
 SELECT repo_id, day, author, count(*) AS commits FROM cd WHERE author IS NOT NULL GROUP BY ALL"""
 

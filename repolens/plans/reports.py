@@ -11,7 +11,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from repolens.operators import approx, authors, graph, languages, learned, productivity, quality, repos, scope, team
 from repolens.operators import timeseries
-from repolens.sources.listings import expand_repo_listings as _expand_listings
 from repolens.sources.manifest import validate_sources as _validate
 from repolens.sources.tables import read_table
 
@@ -139,6 +138,14 @@ def contribution_by_category(spark: SparkSession, root: str) -> DataFrame:
     return repos.contribution_by_category(_commits(spark, root), _changes(spark, root))
 
 
+def file_hotspots(spark: SparkSession, root: str) -> DataFrame:
+    return repos.file_hotspots(_commits(spark, root), _changes(spark, root))
+
+
+def bus_factor(spark: SparkSession, root: str) -> DataFrame:
+    return repos.bus_factor(_commits(spark, root), _changes(spark, root))
+
+
 def participation_history(spark: SparkSession, root: str) -> DataFrame:
     return repos.participation_history(_commits(spark, root))
 
@@ -312,29 +319,7 @@ def daily_commit_forecast(spark: SparkSession, root: str) -> DataFrame:
     return learned.daily_commit_forecast(_commits(spark, root))
 
 
-# Load inputs (read-only views of the exports)
-
-
-def ingest_commit_log(spark: SparkSession, root: str) -> DataFrame:
-    from repolens.sources.commit_log import ingest_commit_log as _ingest
-
-    return _ingest(read_table(spark, root, "commit_log_lines"), read_table(spark, root, "repo_path")).commits
-
-
-def parse_patch_hunks(spark: SparkSession, root: str) -> DataFrame:
-    from repolens.sources.patches import parse_patch_hunks as _parse
-
-    return _parse(read_table(spark, root, "patch_records")).rows
-
-
-def ingest_patch_changes(spark: SparkSession, root: str) -> DataFrame:
-    from repolens.sources.patches import ingest_patch_changes as _ingest
-
-    return _ingest(read_table(spark, root, "patch_records"), read_table(spark, root, "repo_path")).rows
-
-
-def expand_repo_listings(spark: SparkSession, root: str) -> DataFrame:
-    return _expand_listings(read_table(spark, root, "repo_listings")).repos
+# Load inputs
 
 
 def validate_sources(spark: SparkSession, root: str, host: str = "forge.example") -> DataFrame:

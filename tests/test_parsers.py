@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from repolens.plans import reports
+from repolens.plans import jobs
 from repolens.sources.commit_log import ingest_commit_log
 from repolens.sources.patches import change_rows, parse_patch_hunks
 from repolens.sources.tables import read_table
@@ -147,7 +147,7 @@ def test_commit_log_lines_dirt(spark):
 def test_parsed_exports_round_trip_to_stored_rows(spark, data_dir, table_set):
     """Commits present in both the patch export and the store parse to the stored change rows."""
     folder = f"{data_dir}/{table_set}"
-    parsed = reports.ingest_patch_changes(spark, folder).where("repo_id is not null").drop("repo_path")
+    parsed = jobs.ingest_patch_changes(spark, folder).where("repo_id is not null").drop("repo_path")
     stored = read_table(spark, folder, "git_diff").distinct()
     both = parsed.select("repo_id", "commit").distinct().join(stored.select("repo_id", "commit").distinct(), ["repo_id", "commit"])
     p = parsed.join(both, ["repo_id", "commit"], "left_semi").select(stored.columns)
