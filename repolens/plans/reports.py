@@ -9,7 +9,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from repolens.operators import approx, authors, graph, languages, learned, productivity, quality, repos, scope, team
+from repolens.operators import approx, graph, languages, learned, productivity, quality, repos, scope, team
+from repolens.operators import authors as author_reports
 from repolens.operators import timeseries
 from repolens.sources.manifest import validate_sources as _validate
 from repolens.sources.tables import read_table
@@ -27,59 +28,59 @@ def _changes(spark: SparkSession, root: str) -> DataFrame:
 
 
 def author_summary(spark: SparkSession, root: str) -> DataFrame:
-    return authors.author_summary(_commits(spark, root))
+    return author_reports.author_summary(_commits(spark, root))
 
 
 def activity_bounds_by_author(spark: SparkSession, root: str) -> DataFrame:
-    return authors.activity_bounds(_commits(spark, root), "author")
+    return author_reports.activity_bounds(_commits(spark, root), "author")
 
 
 def activity_bounds_by_repo(spark: SparkSession, root: str) -> DataFrame:
-    return authors.activity_bounds(_commits(spark, root), "repo_id")
+    return author_reports.activity_bounds(_commits(spark, root), "repo_id")
 
 
 def author_totals(spark: SparkSession, root: str) -> DataFrame:
-    return authors.author_totals(_commits(spark, root))
+    return author_reports.author_totals(_commits(spark, root))
 
 
 def avg_commits_per_active_day(spark: SparkSession, root: str) -> DataFrame:
-    return authors.avg_commits_per_active_day(_commits(spark, root))
+    return author_reports.avg_commits_per_active_day(_commits(spark, root))
 
 
 def most_common_word(spark: SparkSession, root: str) -> DataFrame:
-    return authors.most_common_word(_commits(spark, root))
+    return author_reports.most_common_word(_commits(spark, root))
 
 
 def most_active_weekday(spark: SparkSession, root: str) -> DataFrame:
-    return authors.most_active_weekday(_commits(spark, root))
+    return author_reports.most_active_weekday(_commits(spark, root))
 
 
 def activity_heatmap(spark: SparkSession, root: str) -> DataFrame:
-    return authors.activity_heatmap(_commits(spark, root))
+    return author_reports.activity_heatmap(_commits(spark, root))
 
 
 def active_hours(spark: SparkSession, root: str) -> DataFrame:
-    return authors.active_hours(_commits(spark, root))
+    return author_reports.active_hours(_commits(spark, root))
 
 
 def commits_by_repo(spark: SparkSession, root: str) -> DataFrame:
-    return authors.commits_by_repo(_commits(spark, root))
+    return author_reports.commits_by_repo(_commits(spark, root))
 
 
 def language_share(spark: SparkSession, root: str) -> DataFrame:
-    return authors.language_share(_commits(spark, root), _changes(spark, root))
+    return author_reports.language_share(_commits(spark, root), _changes(spark, root))
 
 
 def files_per_repo(spark: SparkSession, root: str) -> DataFrame:
-    return authors.files_per_repo(_commits(spark, root), _changes(spark, root))
+    return author_reports.files_per_repo(_commits(spark, root), _changes(spark, root))
 
 
 def author_profile(spark: SparkSession, root: str) -> DataFrame:
-    return authors.author_profile(_commits(spark, root))
+    return author_reports.author_profile(_commits(spark, root))
 
 
 def author_name_variants(spark: SparkSession, root: str) -> DataFrame:
-    return authors.author_name_variants(_commits(spark, root))
+    return author_reports.author_name_variants(_commits(spark, root))
 
 
 # Scope
@@ -93,11 +94,11 @@ def scope_commits(
     spark: SparkSession,
     root: str,
     repo_id: int = 1,
-    authors_: tuple[str, ...] = ("tidy-bot",),
+    authors: tuple[str, ...] = ("tidy-bot",),
     start: str = "2021-01-01",
     end: str = "2021-12-31",
 ) -> DataFrame:
-    return scope.distinct_commits(scope.scope_commits(_commits(spark, root), repo_id, list(authors_), start, end), None)
+    return scope.distinct_commits(scope.scope_commits(_commits(spark, root), repo_id, list(authors), start, end), None)
 
 
 def changes_for_commits(spark: SparkSession, root: str, start: str = "2020-03-01", end: str = "2020-03-31") -> DataFrame:
