@@ -42,12 +42,14 @@ def missing_parent_commits(commits: DataFrame) -> DataFrame:
     )
 
 
-def _forest_depths(tree: DataFrame, tables, max_rounds: int) -> DataFrame:
+def _forest_depths(tree: DataFrame, tables, max_rounds: int, jumps_per_table: int = 2) -> DataFrame:
     """Number of commits on each node's path to its root in a forest given by (repo_id, commit, tp).
 
     Pointer jumping: each round every node jumps to its pointer's pointer and
     adds the pointer's distance, so a chain of length L finishes in
-    ceil(log2 L) rounds. Each round is written out and read back.
+    ceil(log2 L) rounds. Every ``jumps_per_table`` rounds the state is
+    written out and read back; a finished node (NULL pointer) is unchanged by
+    further rounds, so jumping past the end is harmless.
     """
     state, path = tables.keep(
         tree.select(
@@ -59,10 +61,12 @@ def _forest_depths(tree: DataFrame, tables, max_rounds: int) -> DataFrame:
     for _ in range(max_rounds):
         if state.where(F.col("a").isNotNull()).isEmpty():
             return state.select("repo_id", "commit", (F.col("s") + 1).alias("generation"))
-        up = state.select("repo_id", F.col("commit").alias("a"), F.col("a").alias("_a2"), F.col("s").alias("_s2"))
-        nxt = state.join(up, ["repo_id", "a"], "left").select(
-            "repo_id", "commit", F.col("_a2").alias("a"), (F.col("s") + F.coalesce("_s2", F.lit(0))).alias("s")
-        )
+        nxt = state
+        for _ in range(jumps_per_table):
+            up = nxt.select("repo_id", F.col("commit").alias("a"), F.col("a").alias("_a2"), F.col("s").alias("_s2"))
+            nxt = nxt.join(up, ["repo_id", "a"], "left").select(
+                "repo_id", "commit", F.col("_a2").alias("a"), (F.col("s") + F.coalesce("_s2", F.lit(0))).alias("s")
+            )
         state, new_path = tables.keep(nxt, "jump")
         tables.release(path)
         path = new_path
