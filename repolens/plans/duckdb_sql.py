@@ -1,4 +1,4 @@
-"""Reference SQL for the reports in ``reports`` and ``jobs``, written for DuckDB.
+"""DuckDB SQL stating what the reports in ``reports`` and ``jobs`` return.
 
 Each constant states, independently of the Spark code, what one report
 returns, over the stored tables registered as views under their own names
@@ -456,7 +456,7 @@ SELECT author, count(*) AS total_commits, count(DISTINCT repo_id) AS repo_count,
 FROM c WHERE author IS NOT NULL GROUP BY author"""
 
 
-ORACLE_SQL: dict[str, str] = {
+REPORT_SQL: dict[str, str] = {
     name[: -len("_SQL")].lower(): value
     for name, value in dict(globals()).items()
     if name.endswith("_SQL") and name.isupper() and isinstance(value, str)

@@ -1,4 +1,4 @@
-"""Every report with reference SQL returns exactly what the SQL returns.
+"""Every report that has a DuckDB statement returns exactly what the statement returns.
 
 Runs on the smallest table set and on the odd set (NULLs, repeated rows and
 repeated keys).
@@ -9,7 +9,7 @@ from __future__ import annotations
 import pytest
 
 from repolens.plans import jobs, reports
-from repolens.plans.reference_sql import ORACLE_SQL
+from repolens.plans.duckdb_sql import REPORT_SQL
 from tests.compare import diff, duckdb_rows
 
 SETS = ["sf0.001", "odd"]
@@ -20,11 +20,11 @@ def _query(name):
 
 
 @pytest.mark.parametrize("table_set", SETS)
-@pytest.mark.parametrize("name", sorted(ORACLE_SQL))
-def test_report_matches_reference_sql(spark, data_dir, table_set, name):
+@pytest.mark.parametrize("name", sorted(REPORT_SQL))
+def test_report_matches_duckdb_sql(spark, data_dir, table_set, name):
     folder = f"{data_dir}/{table_set}"
     df = _query(name)(spark, folder)
-    cols, expected = duckdb_rows(folder, ORACLE_SQL[name])
+    cols, expected = duckdb_rows(folder, REPORT_SQL[name])
     assert df.columns == cols, f"columns {df.columns} != {cols}"
     problems = diff(df.collect(), expected)
     assert not problems, "\n".join(problems)
