@@ -27,7 +27,11 @@ def scale_across(df: DataFrame, columns: dict[str, Column | str]) -> DataFrame:
     bounds = df.select(
         F.struct(*[F.struct(F.min(c).alias("lo"), F.max(c).alias("hi")).alias(name) for name, c in cols.items()])
     ).scalar()
-    return df.withColumns({name: min_max(c, bounds[name]["lo"], bounds[name]["hi"]) for name, c in cols.items()})
+    # Bind the subquery once as a column; the scaled columns read its fields,
+    # so the bounds are computed by one subquery however often they are used.
+    bound = df.withColumn("_bounds", bounds)
+    b = F.col("_bounds")
+    return bound.withColumns({name: min_max(c, b[name]["lo"], b[name]["hi"]) for name, c in cols.items()}).drop("_bounds")
 
 
 def scale_within(df: DataFrame, by: list[str], columns: dict[str, str]) -> DataFrame:
