@@ -153,3 +153,25 @@ def bus_factor(commits: DataFrame, changes: DataFrame, share: float = 0.5) -> Da
             F.min(F.when(F.col("_cum") >= F.lit(share) * F.col("_total"), F.col("_rank"))).cast("int").alias("bus_factor"),
         )
     )
+
+
+def author_tenure(commits: DataFrame) -> DataFrame:
+    """Per repository and author: first and last active day, active days, commits, and idle days.
+
+    ``days_idle`` counts the days from the author's last commit to the
+    repository's last active day, so the report needs no clock and gives the
+    same answer whenever it runs. Both aggregates are per key with map-side
+    combining; the repository's last day is joined back on repo_id.
+    """
+    c = authored(dated(distinct_commits(commits)))
+    per_author = c.groupBy("repo_id", "author").agg(
+        F.min("day").alias("first_day"),
+        F.max("day").alias("last_day"),
+        F.count_distinct("day").alias("active_days"),
+        F.count(F.lit(1)).alias("commits"),
+    )
+    repo_last = dated(distinct_commits(commits)).groupBy("repo_id").agg(F.max("day").alias("_repo_last"))
+    return per_author.join(repo_last, "repo_id").select(
+        "repo_id", "author", "first_day", "last_day", "active_days", "commits",
+        F.datediff("_repo_last", "last_day").alias("days_idle"),
+    )

@@ -162,6 +162,14 @@ FROM d JOIN cd ON d.repo_id = cd.repo_id AND d."commit" = cd."commit"
 WHERE d.dst_file IS NOT NULL AND d.dst_file <> '/dev/null'
 GROUP BY ALL"""
 
+AUTHOR_TENURE_SQL = _with(_C, _CD) + """
+, a AS (SELECT repo_id, author, min(day) AS first_day, max(day) AS last_day, count(DISTINCT day) AS active_days,
+              count(*) AS commits FROM cd WHERE author IS NOT NULL GROUP BY ALL),
+r AS (SELECT repo_id, max(day) AS repo_last FROM cd GROUP BY repo_id)
+SELECT a.repo_id, a.author, a.first_day, a.last_day, a.active_days, a.commits,
+       (r.repo_last - a.last_day)::INTEGER AS days_idle
+FROM a JOIN r USING (repo_id)"""
+
 BUS_FACTOR_SQL = _with(_C, _D, _M) + """
 , a AS (SELECT repo_id, author, sum(count_add + count_del) AS lines FROM m WHERE author IS NOT NULL GROUP BY ALL),
 r AS (SELECT *, row_number() OVER (PARTITION BY repo_id ORDER BY lines DESC, author) AS rk,

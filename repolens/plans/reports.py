@@ -143,6 +143,10 @@ def file_hotspots(spark: SparkSession, root: str) -> DataFrame:
     return repos.file_hotspots(_commits(spark, root), _changes(spark, root))
 
 
+def author_tenure(spark: SparkSession, root: str) -> DataFrame:
+    return repos.author_tenure(_commits(spark, root))
+
+
 def bus_factor(spark: SparkSession, root: str) -> DataFrame:
     return repos.bus_factor(_commits(spark, root), _changes(spark, root))
 
