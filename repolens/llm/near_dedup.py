@@ -7,8 +7,8 @@ threshold stay in the race, with those shingles alone: others match nothing.
 Candidates come from adaptive multi-match prefixes. Shingles are ordered from
 rare to common. If two sets are similar, the prefixes that leave out all but the
 allowed misses share a shingle, and prefixes longer by l - 1 share l of them.
-Each document takes the l with the least estimated cost, and a pair must share
-as many prefix shingles as the smaller l of the two before it is verified.
+Each document takes the l with the least estimated cost. How many prefix shingles
+a pair must share before it is verified follows from its prefixes and sizes.
 
 Groups of copies stay cheap. Equal sets are one node. The documents under a
 prefix shingle are first compared with one of them only; pairs are formed just
@@ -97,8 +97,8 @@ def _shared_shingles(table: pa.Table) -> pa.Table:
     return found.filter(pc.greater(pc.binary_length(found["shingles"]), 0))
 
 
-def _prefix(commonness: np.ndarray, size: int, percent: int) -> tuple[int, int]:
-    """Length of a document's prefix of shared shingles, and how many of them a partner must share.
+def _prefix(commonness: np.ndarray, size: int, percent: int) -> int:
+    """Length of a document's prefix of shared shingles.
 
     At most (documents met) / l documents share l shingles, which bounds the
     sets to verify; reading a posting costs 1, verifying a set its length / 8.
@@ -108,8 +108,7 @@ def _prefix(commonness: np.ndarray, size: int, percent: int) -> tuple[int, int]:
     most = min(MAX_MATCHES, needed)
     met = np.cumsum(np.exp2(commonness[: start + most]))[start:]
     matches = np.arange(1, most + 1)
-    best = int(np.argmin(met + met / matches * size / 8))
-    return start + best + 1, best + 1
+    return start + int(np.argmin(met + met / matches * size / 8)) + 1
 
 
 def _document_rows(table: pa.Table, percent: int) -> pa.Table:
@@ -125,16 +124,14 @@ def _document_rows(table: pa.Table, percent: int) -> pa.Table:
         ends[-1] = len(packed)
     shingles = (packed & np.uint64(2**HASH_BITS - 1)).astype(np.int64)
     commonness = ((packed >> np.uint64(HASH_BITS)) & np.uint64(31)).astype(np.int64)
-    sets, prefixes, matches = [], [], []
+    sets, prefixes = [], []
     for start, end, size in zip(ends[:-1], ends[1:], sizes, strict=True):
         races = size > 0 and 100 * (end - start) >= percent * size
-        length, least = _prefix(commonness[start:end], int(size), percent) if races else (None, None)
         sets.append(shingles[start:end] if races else None)
-        prefixes.append(length)
-        matches.append(least)
+        prefixes.append(_prefix(commonness[start:end], int(size), percent) if races else None)
     keys = pa.Array.from_buffers(pa.binary(16), len(sizes), [None, pa.py_buffer(prints)]).cast(pa.binary())
-    columns = [ids, pa.array(sizes), keys, pa.array(sets, pa.list_(pa.int64())), pa.array(prefixes, pa.int32()), pa.array(matches, pa.int32())]
-    return pa.table(columns, ["id", "size", "key", "shared", "prefix", "matches"])
+    columns = [ids, pa.array(sizes), keys, pa.array(sets, pa.list_(pa.int64())), pa.array(prefixes, pa.int32())]
+    return pa.table(columns, ["id", "size", "key", "shared", "prefix"])
 
 
 def _similar(pairs: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
@@ -150,6 +147,16 @@ def _can_be_similar(percent: int) -> Column:
     return F.expr(f"{100 + percent} * least(held_a, held_b) >= {percent} * (size_a + size_b)")
 
 
+def _needed_matches(percent: int) -> Column:
+    """How many shingles the prefixes of a similar pair share at least.
+
+    The sets share ``t`` shingles or more. Either prefix leaves out ``held`` - its
+    length, so at least ``t`` minus the larger remainder lie in both.
+    """
+    t = f"(({percent} * (size_a + size_b) + {99 + percent}) div {100 + percent})"
+    return F.expr(f"{t} - greatest(held_a - size(head_a), held_b - size(head_b))")
+
+
 def near_duplicates(
     docs: DataFrame, words: int = 5, percent: int = 80, id_col: str = "doc_id", text_col: str = "text"
 ) -> DataFrame:
@@ -174,14 +181,14 @@ def near_duplicates(
     documents, _ = tables.keep(
         shared.groupBy("chunk").applyInArrow(
             lambda table: _document_rows(table, percent),
-            f"id {kind}, size long, key binary, shared array<long>, prefix int, matches int",
+            f"id {kind}, size long, key binary, shared array<long>, prefix int",
         ),
         "documents",
     )
 
     racing = documents.where("shared is not null")
-    nodes, _ = tables.keep(racing.groupBy("key").agg(F.first(F.struct("size", "shared", "prefix", "matches")).alias("set")).select("key", "set.*"), "nodes")
-    postings = nodes.select("key", "size", F.size("shared").alias("held"), "matches", F.explode(F.slice("shared", 1, F.col("prefix"))).alias("shingle"))
+    nodes, _ = tables.keep(racing.groupBy("key").agg(F.first(F.struct("size", "shared", "prefix")).alias("set")).select("key", "set.*"), "nodes")
+    postings = nodes.select("key", "size", F.size("shared").alias("held"), F.explode(F.slice("shared", 1, F.col("prefix"))).alias("shingle"))
     postings, _ = tables.keep(postings, "postings")
 
     first = postings.groupBy("shingle").agg(F.min(F.struct(F.col("size") - F.col("held"), "key", "size", "held")).alias("hub"), F.count("*").alias("n"))
@@ -194,11 +201,16 @@ def near_duplicates(
     linked = connected_components(links).withColumnRenamed("node", "key")
     placed = postings.join(linked, "key", "left").withColumn("component", F.coalesce("component", "key"))
     divided = placed.groupBy("shingle").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low != high").select("shingle")
-    placed, _ = tables.keep(placed.join(divided, "shingle", "left_semi"), "placed")
-    sides = [placed.select("shingle", *[F.col(c).alias(f"{c}_{s}") for c in ("key", "size", "held", "matches", "component")]) for s in "ab"]
+    heads = nodes.select("key", F.slice("shared", 1, F.col("prefix")).alias("head"))
+    placed, _ = tables.keep(placed.join(divided, "shingle", "left_semi").join(heads, "key"), "placed")
+    columns = ["key", "size", "held", "component", "head"]
+    sides = [placed.select("shingle", *[F.col(c).alias(f"{c}_{s}") for c in columns]) for s in "ab"]
+    # a pair is formed once, at the first shingle that both prefixes hold, and only if they share enough
     met = sides[0].join(sides[1], "shingle").where("key_a < key_b and component_a != component_b").where(_can_be_similar(percent))
-    enough = met.groupBy(F.col("key_a").alias("a"), F.col("key_b").alias("b")).agg(F.count("*").alias("n"), F.first(F.least("matches_a", "matches_b")).alias("least"))
-    untried = enough.where("n >= least").select("a", "b").join(tried.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")), ["a", "b"], "left_anti")
+    common = F.array_intersect("head_a", "head_b")
+    enough = met.where((F.get(common, 0) == F.col("shingle")) & (F.size(common) >= _needed_matches(percent)))
+    pairs = enough.select(F.col("key_a").alias("a"), F.col("key_b").alias("b"))
+    untried = pairs.join(tried.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")), ["a", "b"], "left_anti")
     more, _ = tables.keep(_similar(untried, nodes, percent), "more-links")
 
     component = connected_components(links.union(more)).withColumnRenamed("node", "key")
