@@ -16,7 +16,7 @@ from pyspark.sql.types import StringType
 from repolens.functions.dates import list_timestamp, local_hour, weekday_index, weekday_name
 from repolens.functions.taxonomy import extension, label
 from repolens.functions.text import subject_words
-from repolens.operators.scope import authored, dated, distinct_commits, matched_changes, real_file
+from repolens.operators.scope import authored, dated, distinct_commits, touched_files
 
 
 def author_summary(commits: DataFrame) -> DataFrame:
@@ -140,7 +140,7 @@ def language_share(commits: DataFrame, changes: DataFrame) -> DataFrame:
     Paths are merged across repositories; percent is of the author's
     classified paths.
     """
-    ch = matched_changes(changes, authored(distinct_commits(commits)), ["dst_file"]).where(real_file())
+    ch = touched_files(changes, authored(distinct_commits(commits, ["author"])))
     files = ch.select("author", "dst_file").distinct().withColumn("language", label(extension("dst_file"), "c"))
     counts = files.where(F.col("language").isNotNull()).groupBy("author", "language").agg(
         F.count(F.lit(1)).alias("count")
@@ -153,12 +153,8 @@ def language_share(commits: DataFrame, changes: DataFrame) -> DataFrame:
 
 def files_per_repo(commits: DataFrame, changes: DataFrame) -> DataFrame:
     """Distinct changed paths per author and repository name (repositories sharing a name merge)."""
-    ch = matched_changes(changes, authored(distinct_commits(commits)), ["dst_file", "repo"], ["author"])
-    return (
-        ch.where(real_file())
-        .groupBy("author", "repo")
-        .agg(F.count_distinct("dst_file").alias("files"))
-    )
+    ch = touched_files(changes, authored(distinct_commits(commits, ["author"])), ["repo"])
+    return ch.groupBy("author", "repo").agg(F.count_distinct("dst_file").alias("files"))
 
 
 def author_profile(commits: DataFrame) -> DataFrame:

@@ -2,9 +2,9 @@
 
 A file is a (repo_id, dst_file) pair. Edges come from a self-join of the
 distinct author-file list on the file, keeping only ``author_x < author_y``
-and mirroring afterwards, so each pair is produced once per shared file. A
-file touched by very many authors is a skewed join key; adaptive execution
-splits such partitions (``spark.sql.adaptive.skewJoin.enabled``).
+and mirroring afterwards, so each pair is produced once per shared file. The
+authors of a popular file are dealt into blocks that are joined pair by pair of
+blocks, which spreads its pairs over many tasks.
 
 Components and centrality are iterative DataFrame jobs over the edge list;
 every few rounds the state is checkpointed to the session's checkpoint folder
@@ -13,25 +13,39 @@ to keep plans short and to survive lost executors.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+import itertools
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from repolens.operators.scope import authored, distinct_commits, matched_changes, real_file
+from repolens.functions.ranking import number_rows
+from repolens.operators.components import connected_components
+from repolens.operators.scope import authored, distinct_commits, touched_files
 from repolens.plans.workspace import checkpoint_root
 
 
 def file_contributions(commits: DataFrame, changes: DataFrame) -> DataFrame:
     """Distinct (author, repo_id, dst_file) over changes matched to a stored commit."""
-    ch = matched_changes(changes, authored(distinct_commits(commits)), ["dst_file"])
-    return ch.where(real_file()).select("author", "repo_id", "dst_file").distinct()
+    return touched_files(changes, authored(distinct_commits(commits, ["author"]))).select("author", "repo_id", "dst_file").distinct()
+
+
+def _in_blocks(contributions: DataFrame, block_size: int) -> DataFrame:
+    """Add ``_blocks``, into how many blocks a file's authors are dealt, and each author's ``_block``."""
+    file = ["repo_id", "dst_file"]
+    popular = contributions.groupBy(*file).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > block_size)
+    sized = contributions.join(popular, file, "left")
+    blocks = F.coalesce(F.ceil(F.col("_n") / block_size), F.lit(1)).cast("int")
+    return sized.withColumn("_blocks", blocks).withColumn("_block", F.pmod(F.xxhash64("author"), F.col("_blocks")).cast("int"))
 
 
-def collaboration_edges(contributions: DataFrame) -> DataFrame:
+def collaboration_edges(contributions: DataFrame, block_size: int = 1000) -> DataFrame:
     """Ordered author pairs sharing files, weighted by the number of shared files, both directions."""
-    left = contributions.select(F.col("author").alias("author_x"), "repo_id", "dst_file")
-    right = contributions.select(F.col("author").alias("author_y"), "repo_id", "dst_file")
+    blocks = _in_blocks(contributions, block_size)
+    every = F.explode(F.sequence(F.lit(0), F.col("_blocks") - 1))
+    left = blocks.select(F.col("author").alias("author_x"), "repo_id", "dst_file", F.col("_block").alias("_bx"), every.alias("_by"))
+    right = blocks.select(F.col("author").alias("author_y"), "repo_id", "dst_file", every.alias("_bx"), F.col("_block").alias("_by"))
     half = (
-        left.join(right, on=["repo_id", "dst_file"])
+        left.join(right, on=["repo_id", "dst_file", "_bx", "_by"])
         .where(F.col("author_x") < F.col("author_y"))
         .groupBy("author_x", "author_y")
         .agg(F.count(F.lit(1)).alias("weight"))
@@ -51,14 +65,12 @@ def collaboration_edges(contributions: DataFrame) -> DataFrame:
 def collaboration_nodes(edges: DataFrame, commits: DataFrame) -> DataFrame:
     """Authors with an edge, numbered from 0 in name order, valued by their distinct commits.
 
-    Numbering is a window over the node list (one row per author).
+    Names are numbered by ranges, not in one task.
     """
     names = edges.select(F.col("author_x").alias("name")).distinct()
     value = authored(distinct_commits(commits)).groupBy(F.col("author").alias("name")).agg(F.count(F.lit(1)).alias("value"))
-    return (
-        names.join(value, "name", "left")
-        .withColumn("id", (F.row_number().over(Window.orderBy("name")) - 1).cast("int"))
-        .select("id", "name", F.coalesce("value", F.lit(0)).cast("bigint").alias("value"), F.lit(1).alias("group"))
+    return number_rows(names.join(value, "name", "left"), [F.col("name").asc()], "id", first=0).select(
+        "id", "name", F.coalesce("value", F.lit(0)).cast("bigint").alias("value"), F.lit(1).alias("group")
     )
 
 
@@ -72,36 +84,9 @@ def collaboration_links(edges: DataFrame, nodes: DataFrame) -> DataFrame:
     )
 
 
-def collaboration_components(edges: DataFrame, max_rounds: int = 1000) -> DataFrame:
-    """Connected groups of authors; each is named by its smallest author name.
-
-    Min-label propagation: every round each author takes the smallest label
-    among itself and its neighbours, until no label changes; the number of
-    rounds is the graph's diameter. Each round's labels are written out and
-    read back, so the comparison with the previous round never replays
-    earlier rounds.
-    """
-    from repolens.plans.workspace import RoundTables
-
-    tables = RoundTables(edges.sparkSession, "collaboration_components")
-    links, _ = tables.keep(edges.select(F.col("author_x").alias("src"), F.col("author_y").alias("dst")).distinct(), "links")
-    labels, path = tables.keep(links.select(F.col("src").alias("author")).distinct().withColumn("component", F.col("author")), "labels")
-    for _ in range(max_rounds):
-        offers = links.join(labels.withColumnRenamed("author", "src"), "src").select(
-            F.col("dst").alias("author"), F.col("component").alias("_offer")
-        )
-        best = offers.groupBy("author").agg(F.min("_offer").alias("_offer"))
-        new = labels.join(best, "author", "left").select(
-            "author",
-            F.least("component", F.coalesce("_offer", "component")).alias("component"),
-            (F.col("_offer") < F.col("component")).alias("_changed"),
-        )
-        new, new_path = tables.keep(new, "labels")
-        tables.release(path)
-        path = new_path
-        labels = new.select("author", "component")
-        if new.where(F.col("_changed")).isEmpty():
-            break
+def collaboration_components(edges: DataFrame) -> DataFrame:
+    """Connected groups of authors; each is named by its smallest author name."""
+    labels = connected_components(edges.select("author_x", "author_y")).toDF("author", "component")
     sizes = labels.groupBy("component").agg(F.count(F.lit(1)).alias("size"))
     return labels.join(sizes, "component").select("author", "component", "size")
 
@@ -110,9 +95,7 @@ def collaboration_centrality(
     edges: DataFrame,
     damping: float = 0.85,
     tolerance: float = 1e-12,
-    max_rounds: int = 500,
     check_every: int = 5,
-    broadcast_nodes: int = 2_000_000,
 ) -> DataFrame:
     """Weighted PageRank: r(v) = (1 - d) / N + d * sum over edges (u, v) of r(u) w(u, v) / W(u).
 
@@ -122,10 +105,7 @@ def collaboration_centrality(
     aggregate by target. Every node also has a zero-weight row to itself that
     carries its previous score, so every node stays in the result and the
     convergence check reads a single table. Scores are positive and sum to 1.
-
-    The score vector (one name and one double per node) is broadcast to the
-    join when the node count - known before the first round - is at most
-    ``broadcast_nodes``; larger graphs join by shuffle.
+    Every round shrinks the change by ``damping`` at least, so the rounds end.
     """
     spark = edges.sparkSession
     checkpoint_root(spark)
@@ -140,12 +120,11 @@ def collaboration_centrality(
     stays = nodes.select("u", F.col("u").alias("v"), F.lit(0.0).alias("p"), F.lit(True).alias("own"))
     transition = moves.unionByName(stays).repartition("u").checkpoint()
     n = nodes.select(F.count(F.lit(1)).cast("double")).first()[0] or 0.0
-    small = n <= broadcast_nodes
     base = F.lit(1.0 - damping) / n
     rank = nodes.select("u", (F.lit(1.0) / n).alias("r")).checkpoint()
-    for i in range(1, max_rounds + 1):
+    for i in itertools.count(1):
         step = (
-            transition.join(F.broadcast(rank) if small else rank, "u")
+            transition.join(rank, "u")
             .groupBy(F.col("v").alias("u"))
             .agg(
                 (base + F.lit(damping) * F.sum(F.col("r") * F.col("p"))).alias("r"),
@@ -156,7 +135,7 @@ def collaboration_centrality(
         # more than writing one small table per round.
         step = step.checkpoint()
         rank = step.select("u", "r")
-        if i % check_every == 0 or i == max_rounds:
+        if i % check_every == 0:
             delta = step.select(F.sum(F.abs(F.col("r") - F.col("_prev")))).first()[0]
             if delta is None or delta < tolerance:
                 break

@@ -42,7 +42,7 @@ def missing_parent_commits(commits: DataFrame) -> DataFrame:
     )
 
 
-def _forest_depths(tree: DataFrame, tables, max_rounds: int, jumps_per_table: int = 2) -> DataFrame:
+def _forest_depths(tree: DataFrame, tables, jumps_per_table: int = 2) -> DataFrame:
     """Number of commits on each node's path to its root in a forest given by (repo_id, commit, tp).
 
     Pointer jumping: each round every node jumps to its pointer's pointer and
@@ -58,7 +58,7 @@ def _forest_depths(tree: DataFrame, tables, max_rounds: int, jumps_per_table: in
         ),
         "jump",
     )
-    for _ in range(max_rounds):
+    for _ in range(64):  # chains of up to 2**128 commits; only a cycle is longer
         if state.where(F.col("a").isNotNull()).isEmpty():
             return state.select("repo_id", "commit", (F.col("s") + 1).alias("generation"))
         nxt = state
@@ -73,7 +73,7 @@ def _forest_depths(tree: DataFrame, tables, max_rounds: int, jumps_per_table: in
     raise RuntimeError("parent chains did not resolve; the commit graph may contain a cycle")
 
 
-def commit_generation(commits: DataFrame, max_passes: int = 200, max_rounds: int = 64) -> DataFrame:
+def commit_generation(commits: DataFrame) -> DataFrame:
     """Generation number of every stored commit: the number of commits on its longest parent chain.
 
     Only parents stored under the same repo_id count; a commit with none has
@@ -103,8 +103,8 @@ def commit_generation(commits: DataFrame, max_passes: int = 200, max_rounds: int
     )
     merge_keys = edges.groupBy(*COMMIT_KEY).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > 1).select(*COMMIT_KEY)
     merges, _ = tables.keep(edges.join(merge_keys, COMMIT_KEY, "left_semi").select(*COMMIT_KEY, "parent"), "merges")
-    for _ in range(max_passes):
-        depth = _forest_depths(tree, tables, max_rounds)
+    while True:
+        depth = _forest_depths(tree, tables)
         parent_depth = depth.select("repo_id", F.col("commit").alias("parent"), F.col("generation").alias("pd"))
         best = (
             merges.join(parent_depth, ["repo_id", "parent"])
@@ -125,4 +125,3 @@ def commit_generation(commits: DataFrame, max_passes: int = 200, max_rounds: int
         )
         tables.release(tree_path)
         tree_path = new_tree_path
-    raise RuntimeError("generation numbers did not converge")

@@ -88,6 +88,16 @@ def matched_changes(
     return ch.join(cm, on=COMMIT_KEY, how="inner")
 
 
+def touched_files(changes: DataFrame, commits: DataFrame, keep: Iterable[str] = ()) -> DataFrame:
+    """Author and path of changes matched to a stored commit, for reports that count distinct files.
+
+    Repeated change rows cannot alter such counts, so only the paths are read:
+    neither the side text nor the line counts leave the scan.
+    """
+    paths = changes.where(real_file()).select(*COMMIT_KEY, "dst_file", *keep).distinct()
+    return paths.join(commits.select(*COMMIT_KEY, "author"), on=COMMIT_KEY, how="inner")
+
+
 def filter_date_range(commits: DataFrame, start: _dt.date | str | None, end: _dt.date | str | None) -> DataFrame:
     """Commits whose wall-clock day lies in [start, end]; no bound means open.
 

@@ -13,6 +13,7 @@ import math
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from repolens.functions.ranking import number_rows
 from repolens.functions.scaling import scale_across
 from repolens.functions.taxonomy import BACKEND_LANGUAGES, FRONTEND_LANGUAGES
 from repolens.operators.languages import author_languages, language_scores, language_usage
@@ -116,10 +117,9 @@ def _by_score() -> list[Column]:
 def score_team(features: DataFrame, priority: str | None = "balanced") -> DataFrame:
     """Every author's total score under a priority, ranked from 1 (ties by name).
 
-    The rank is a window over author-grain rows, one row per author.
+    Authors are ranked by ranges of their score, not in one task.
     """
-    scored = features.withColumn("total_score", total_score(priority))
-    return scored.withColumn("rank", F.row_number().over(Window.orderBy(*_by_score())).cast("int"))
+    return number_rows(features.withColumn("total_score", total_score(priority)), _by_score(), "rank")
 
 
 def fullstack_team(scored: DataFrame, others: int = 3) -> DataFrame:
@@ -178,11 +178,10 @@ def ranked_candidates(features: DataFrame) -> DataFrame:
     scored = per_priority.withColumn("total_score", score).withColumnRenamed("_p", "priority")
     order = [F.col("total_score").desc(), F.col("author").asc()]
     by_priority = Window.partitionBy("priority")
-    ranked = scored.withColumn("rank", F.row_number().over(by_priority.orderBy(*order)).cast("int")).withColumn(
-        "candidates", F.count(F.lit(1)).over(by_priority)
-    )
-    everyone = ranked.where(F.col("rank") <= MAX_TEAM).select(
-        "priority", F.lit(False).alias("fullstack"), "rank", "author", "total_score", "candidates"
+    # the limits apply in every task before the shuffle, so no task sees all authors
+    best = scored.withColumn("rank", F.row_number().over(by_priority.orderBy(*order)).cast("int")).where(F.col("rank") <= MAX_TEAM)
+    everyone = best.select("priority", F.lit(False).alias("fullstack"), "rank", "author", "total_score").withColumn(
+        "candidates", features.select(F.count(F.lit(1))).scalar()
     )
     # Full-stack picks: the best back-end and front-end author per priority, then the best others.
     role = (
@@ -190,14 +189,17 @@ def ranked_candidates(features: DataFrame) -> DataFrame:
         .when(F.col("primary_language").isin(FRONTEND_LANGUAGES), F.lit("frontend"))
     )
     by_role = Window.partitionBy("priority", "_role").orderBy(*order)
-    with_role = ranked.withColumn("_role", role).withColumn("_role_rank", F.row_number().over(by_role))
-    specialist = F.col("_role").isNotNull() & (F.col("_role_rank") == 1)
-    others = with_role.where(~specialist).withColumn(
-        "_other_rank", F.row_number().over(Window.partitionBy("priority").orderBy(*order))
+    specialists = (
+        scored.withColumn("_role", role)
+        .where(F.col("_role").isNotNull())
+        .withColumn("_role_rank", F.row_number().over(by_role))
+        .where(F.col("_role_rank") == 1)
+        .select("priority", "author", "total_score")
     )
-    picks = with_role.where(specialist).select("priority", "author", "total_score").unionByName(
-        others.where(F.col("_other_rank") <= 3).select("priority", "author", "total_score")
+    others = best.join(specialists, ["priority", "author"], "left_anti").withColumn(
+        "_other_rank", F.row_number().over(by_priority.orderBy("rank"))
     )
+    picks = specialists.unionByName(others.where(F.col("_other_rank") <= 3).select("priority", "author", "total_score"))
     stack = picks.withColumn("rank", F.row_number().over(by_priority.orderBy(*order)).cast("int")).withColumn(
         "candidates", F.count(F.lit(1)).over(by_priority)
     )

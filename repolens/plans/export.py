@@ -27,6 +27,8 @@ def export_csv(df: DataFrame, folder: str, name: str, run_date: _dt.date | None
         .option("escape", '"')
         .option("encoding", "UTF-8")
         .option("lineSep", "\n")
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
         .csv(staging)
     )
     jvm = spark.sparkContext._jvm

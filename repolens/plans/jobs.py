@@ -21,13 +21,17 @@ from repolens.plans.teams import recommend_teams, write_team_results
 from repolens.plans.workspace import run_folder
 from repolens.sources import schemas
 from repolens.sources.schemas import CHANGE_COLUMNS, COMMIT_COLUMNS
-from repolens.sources.tables import read_table
+from repolens.sources.tables import read_table, table_path
 from repolens.streaming import counters, loads
 
 
-def open_store(spark: SparkSession, root: str, job: str) -> st.HistoryStore:
-    """A new writable store layered over the tables under ``root``."""
-    return st.HistoryStore(spark, run_folder(spark, job), base=root).initialise()
+def open_store(spark: SparkSession, root: str, job: str, folder: str | None = None) -> st.HistoryStore:
+    """A writable store layered over the tables under ``root``.
+
+    It lies in ``folder``, where a later run finds what earlier ones loaded and
+    completes a batch that was cut off; without one, in a new run folder.
+    """
+    return st.HistoryStore(spark, folder or run_folder(spark, job), base=root).initialise().recover()
 
 
 def _quarantine(spark: SparkSession, job: str, kind: str, rejected: DataFrame) -> None:
@@ -92,9 +96,7 @@ def append_new_commits(spark: SparkSession, root: str) -> DataFrame:
     store = open_store(spark, root, "append_new_commits")
     registry = _registered(store, root)
     fresh = st.new_commits(read_table(spark, root, "commit_log_lines"), registry, store.commits())
-    staged = st._materialise(spark, store, "pending_commits", fresh.select(*COMMIT_COLUMNS))
-    store.append("git_commit_history", staged)
-    return staged
+    return store.publish("git_commit_history", fresh.select(*COMMIT_COLUMNS))
 
 
 def append_new_changes(spark: SparkSession, root: str) -> DataFrame:
@@ -102,14 +104,12 @@ def append_new_changes(spark: SparkSession, root: str) -> DataFrame:
     store = open_store(spark, root, "append_new_changes")
     registry = _registered(store, root)
     fresh = st.new_changes(read_table(spark, root, "patch_records"), registry, store.changes())
-    staged = st._materialise(spark, store, "pending_changes", fresh.select(*CHANGE_COLUMNS))
-    store.append("git_diff", staged)
-    return staged
+    return store.publish("git_diff", fresh.select(*CHANGE_COLUMNS))
 
 
-def load_history_batch(spark: SparkSession, root: str) -> DataFrame:
-    """The whole batch load; returns one report row per exported path."""
-    store = open_store(spark, root, "load_history_batch")
+def load_history_batch(spark: SparkSession, root: str, store_folder: str | None = None) -> DataFrame:
+    """The whole batch load into the store at ``store_folder``; returns one report row per exported path."""
+    store = open_store(spark, root, "load_history_batch", store_folder)
     return st.load_history_batch(
         store, read_table(spark, root, "commit_log_lines"), read_table(spark, root, "patch_records")
     )
@@ -157,15 +157,18 @@ def _table_stream(spark: SparkSession, root: str, name: str, files_per_batch: in
     """The parquet files of table ``name`` under ``root`` as a file stream."""
     return (
         spark.readStream.schema(schemas.TABLES[name])
-        .option("pathGlobFilter", f"{name}.parquet")
         .option("maxFilesPerTrigger", files_per_batch)
-        .parquet(root)
+        .parquet(table_path(root, name))
     )
 
 
-def stream_commit_log(spark: SparkSession, root: str) -> DataFrame:
-    """Stream the commit-log export into a store layered over ``root``; return its commits."""
-    store = open_store(spark, root, "stream_commit_log")
+def stream_commit_log(spark: SparkSession, root: str, store_folder: str | None = None) -> DataFrame:
+    """Stream the commit-log export into a store layered over ``root``; return its commits.
+
+    With a ``store_folder``, a stopped stream goes on from its checkpoint there.
+    """
+    store = open_store(spark, root, "stream_commit_log", store_folder)
+    _registered(store, root)  # ids must not depend on how the stream is cut
     q = loads.start_load(
         _table_stream(spark, root, "commit_log_lines"), loads.commit_log_batch_writer(store), store.root + "/_checkpoint"
     )
@@ -173,9 +176,13 @@ def stream_commit_log(spark: SparkSession, root: str) -> DataFrame:
     return distinct_commits(store.commits(), None)
 
 
-def stream_patch_changes(spark: SparkSession, root: str) -> DataFrame:
-    """Stream the patch export into a store layered over ``root``; return its distinct change rows."""
-    store = open_store(spark, root, "stream_patch_changes")
+def stream_patch_changes(spark: SparkSession, root: str, store_folder: str | None = None) -> DataFrame:
+    """Stream the patch export into a store layered over ``root``; return its distinct change rows.
+
+    With a ``store_folder``, a stopped stream goes on from its checkpoint there.
+    """
+    store = open_store(spark, root, "stream_patch_changes", store_folder)
+    _registered(store, root)
     q = loads.start_load(
         _table_stream(spark, root, "patch_records"), loads.patch_batch_writer(store), store.root + "/_checkpoint"
     )

@@ -10,6 +10,7 @@ callers that have none.
 from __future__ import annotations
 
 import datetime as _dt
+import re
 import uuid
 
 from pyspark.sql import SparkSession
@@ -19,8 +20,8 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The cluster-wide checkpoint folder of this session.
 
     Read from the running context first, then from ``spark.checkpoint.dir``.
-    When neither is set the warehouse folder is used and registered as the
-    checkpoint folder, so local sessions work without configuration.
+    When neither is set, a local session uses its warehouse folder; on a cluster
+    that may be a folder of one machine, so an error asks for the setting.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -28,6 +29,8 @@ def checkpoint_root(spark: SparkSession) -> str:
         return current.rstrip("/")
     configured = sc.getConf().get("spark.checkpoint.dir", None) or spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
+        if not re.match(r"local(\[|$)", sc.master):
+            raise ValueError("set spark.checkpoint.dir to a folder that the whole cluster shares")
         configured = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_checkpoints"
     sc.setCheckpointDir(configured)
     return (sc.getCheckpointDir() or configured).rstrip("/")

@@ -157,3 +157,20 @@ def test_commit_generation_long_chain_and_merges(spark):
     assert got[(1, "m02999")] == 3000
     assert got[(1, "merge")] == 11 + 50 + 1
     assert got[(2, "x")] == 1
+
+
+def test_a_chain_of_over_a_thousand_authors_is_one_component(spark):
+    names = [f"a{i:04d}" for i in range(1500)]
+    rows = [pair for a, b in zip(names[:-1], names[1:]) for pair in ((a, b), (b, a))] + [("x", "y"), ("y", "x")]
+    edges = spark.createDataFrame(rows, "author_x string, author_y string")
+    found = {r["author"]: (r["component"], r["size"]) for r in graph.collaboration_components(edges).collect()}
+    assert found == {n: ("a0000", 1500) for n in names} | {"x": ("x", 2), "y": ("x", 2)}
+
+
+def test_pairs_of_a_popular_file_are_spread_over_blocks(spark):
+    rows = [(f"a{i:03d}", 1, "popular") for i in range(90)] + [("a000", 1, "own"), ("a001", 1, "own")]
+    touched = spark.createDataFrame(rows, "author string, repo_id long, dst_file string")
+    blocks = graph._in_blocks(touched, 10).where("dst_file = 'popular'")
+    assert blocks.groupBy("_block").count().count() == 9
+    edges = {(r["author_x"], r["author_y"]): r["weight"] for r in graph.collaboration_edges(touched, block_size=10).collect()}
+    assert len(edges) == 90 * 89 and edges["a000", "a001"] == edges["a001", "a000"] == 2 and edges["a005", "a001"] == 1

@@ -76,3 +76,12 @@ def test_author_name_variants(spark):
         "Bob": ("bob", 2),
         "bob": ("bob", 2),
     }
+
+
+def test_only_objects_with_a_text_url_are_listed(spark):
+    body = """[{"clone_url": 42, "parent": {"clone_url": "https://h/p.git"}}, "{\\"clone_url\\": \\"https://h/q.git\\"}",
+               {"clone_url": "https://h/r.git"}, {"clone_url": null}, 7]"""
+    rows = [("o", None, 200, body), ("p", None, 200, '{"message": "gone"}'), ("q", None, 200, "[{")]
+    found = expand_repo_listings(spark.createDataFrame(rows, "owner string, fetched_at timestamp, status int, body string"))
+    assert [tuple(r) for r in found.repos.collect()] == [("o", "https://h/r.git", "r")]
+    assert {r["owner"] for r in found.quarantined.collect()} == {"p", "q"}

@@ -12,6 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from repolens.operators.scope import distinct_commits
+from repolens.plans import jobs, reports
 from repolens.plans import store as st
 from repolens.sources.schemas import CHANGE_COLUMNS, COMMIT_COLUMNS
 from repolens.sources.tables import read_table
@@ -59,11 +60,36 @@ def test_load_stopped_after_registration_then_restarted(spark, tmp_path, odd):
     broken.append("repo_path", st.new_registry_rows(broken.registry(), st.export_paths(lines, records), broken.retired_ids()))
     registry = broken.registry()
     partial = st.new_commits(lines, registry, broken.commits()).select(*COMMIT_COLUMNS)
-    broken.append("git_commit_history", st._materialise(spark, broken, "partial", partial))
+    broken.append("git_commit_history", broken.stage("partial", partial)[0])
     st.load_history_batch(broken, lines, records).collect()
     assert _snapshot(broken) == _snapshot(whole)
 
 
+def test_load_stopped_between_two_published_files_then_restarted(spark, tmp_path, odd):
+    whole, cut = str(tmp_path / "whole"), str(tmp_path / "cut")
+    jobs.load_history_batch(spark, odd, whole).collect()
+
+    store = jobs.open_store(spark, odd, "load", cut)
+    registry = jobs._registered(store, odd)
+    fresh = st.new_changes(read_table(spark, odd, "patch_records"), registry, store.changes()).select(*CHANGE_COLUMNS)
+    staged, _ = store.stage("git_diff", fresh)
+    store.append("git_diff", staged.where("is_add"))  # the other half of the files never appeared
+    assert staged.where("is_add").count() < staged.count()
+
+    jobs.load_history_batch(spark, odd, cut).collect()
+    again = jobs.load_history_batch(spark, odd, cut).collect()
+    assert all(r["commits_added"] == r["change_rows_added"] == 0 for r in again)
+    assert _snapshot(st.HistoryStore(spark, cut, odd)) == _snapshot(st.HistoryStore(spark, whole, odd))
+
+
+def test_reports_run_on_a_store_that_a_job_has_written(spark, tmp_path, odd):
+    target = st.delete_repositories(_store(spark, tmp_path, odd, "src"), [1], str(tmp_path / "after"))
+    shown = reports.author_summary(spark, target.root)
+    assert shown.agg(F.sum("commits")).first()[0] == distinct_commits(target.commits()).where("author is not null").count()
+    layered = st.HistoryStore(spark, str(tmp_path / "on-top"), base=target.root).initialise()
+    assert 1 in {r["id"] for r in layered.retired_ids().collect()}
+
+
 def test_new_commits_match_exactly_the_unseen_keys(spark, tmp_path, odd):
     store = _store(spark, tmp_path, odd)
     lines = read_table(spark, odd, "commit_log_lines")
