@@ -137,7 +137,11 @@ def drop_low_quality(docs: DataFrame, labels: DataFrame, threshold: float = 0.3)
     learnt = docs.where(~held_out(F.col("doc_id"))).join(marks, F.col("doc_id") == F.col("_id"))
     examples = learnt.select("label", *[c.cast("double").alias(n) for n, c in statistics.items()])
     model = fit_rules(examples, list(statistics))
-    return docs.where(model.score({n: c.cast("double") for n, c in statistics.items()}) >= threshold)
+    # the generator keeps Spark from working out a statistic anew in every rule that names it
+    measured = F.explode(F.array(F.struct(*[c.cast("double").alias(n) for n, c in statistics.items()])))
+    scored = docs.select("*", measured.alias("_statistics"))
+    score = model.score({n: F.col("_statistics")[n] for n in statistics})
+    return scored.where(score >= threshold).select(*docs.columns)
 
 
 def document_quality(spark: SparkSession, root: str) -> DataFrame:
