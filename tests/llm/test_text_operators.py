@@ -95,7 +95,7 @@ def test_secrets_are_found_in_code_points(spark):
         4: [],
         5: [("github", 0, 40)],
     }
-    assert trigram_query("(ab|x)cd?e") == [] and trigram_query("abcd|xyz+") == [["abc", "bcd"], ["xyz"]]
+    assert trigram_query("(abc|x)d?") == [] and trigram_query("abcd|xyz+") == [["abc", "bcd"], ["xyz"]]
     assert find_secrets(docs.limit(0)).count() == 0
 
 
