@@ -27,7 +27,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from repolens.llm.corpus import ROW, keep_rows, numbered, read_corpus
-from repolens.llm.shingles import HASH_BITS, mix, shingle_sets, text_slices
+from repolens.llm.shingles import HASH_BITS, MAX_DOCS, mix, shingle_sets, text_slices
 from repolens.operators.components import connected_components
 from repolens.plans.workspace import RoundTables
 
@@ -35,7 +35,12 @@ MAX_MATCHES = 6
 
 
 def _index_parts(docs: DataFrame, words: int, buckets: int) -> DataFrame:
-    """Shingles by range of their hash, one row per slice of documents and range, and one row on the documents."""
+    """Shingles by range of their hash, one row per slice of documents and range, and one row on the documents.
+
+    A shingle goes to its range once per slice: with its document, or with the
+    number of documents if several of the slice hold it. Who they are stays in
+    ``inner``, so that a very common shingle does not send all its documents to one task.
+    """
     kind = docs.schema["id"].dataType
 
     def parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -48,32 +53,35 @@ def _index_parts(docs: DataFrame, words: int, buckets: int) -> DataFrame:
                 ends = np.concatenate([[0], np.cumsum(sizes)])
                 sums = [np.concatenate([[0], np.cumsum(mix(hashes + np.uint64(k)), dtype=np.uint64)]).astype(np.uint64) for k in (1, 2)]
                 prints = np.stack([s[ends[1:]] - s[ends[:-1]] for s in sums], 1)
-                bucket = ((hashes >> np.uint64(HASH_BITS - 31)) * np.uint64(buckets) >> np.uint64(31)).astype(np.int64)
-                order = np.argsort(bucket, kind="stable")
+                distinct, heads, place, holders = np.unique(hashes, return_index=True, return_inverse=True, return_counts=True)
+                several = (holders > 1)[place]
+                inner = (owner[several].astype(np.uint64) << np.uint64(53)) | hashes[several]
+                own = np.where(holders > 1, MAX_DOCS - 1 + holders, owner[heads]).astype(np.uint16)
+                bucket = ((distinct >> np.uint64(HASH_BITS - 31)) * np.uint64(buckets) >> np.uint64(31)).astype(np.int64)
                 cuts = np.concatenate([[0], np.cumsum(np.bincount(bucket, minlength=buckets))])
-                low, high = hashes[order].astype(np.uint32), (hashes[order] >> np.uint64(32)).astype(np.uint16)
-                own = owner[order].astype(np.uint16)
+                low, high = distinct.astype(np.uint32), (distinct >> np.uint64(32)).astype(np.uint16)
                 full = np.flatnonzero(np.diff(cuts))
-                rows = [(int(b), *[x[cuts[b] : cuts[b + 1]].tobytes() for x in (low, high, own)], None, None) for b in full]
-                rows.append((-1 - chunk % buckets, None, None, None, sizes.astype(np.uint32).tobytes(), prints.tobytes()))
+                rows = [(int(b), *[x[cuts[b] : cuts[b + 1]].tobytes() for x in (low, high, own)], None, None, None) for b in full]
+                rows.append((-1 - chunk % buckets, None, None, None, sizes.astype(np.uint32).tobytes(), prints.tobytes(), inner.tobytes()))
                 columns = list(zip(*rows, strict=True))
                 ids = pa.nulls(len(rows) - 1, pa.list_(batch["id"].type))
                 ids = pa.concat_arrays([ids, pa.ListArray.from_arrays([0, last - first], batch["id"].slice(first, last - first))])
-                types = [pa.int32(), *[pa.binary()] * 5]
+                types = [pa.int32(), *[pa.binary()] * 6]
                 arrays = [pa.array(c, t) for c, t in zip(columns, types, strict=True)]
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array([chunk] * len(rows)), *arrays, ids], ["chunk", "bucket", "low", "high", "owner", "sizes", "prints", "ids"]
+                    [pa.array([chunk] * len(rows)), *arrays, ids],
+                    ["chunk", "bucket", "low", "high", "owner", "sizes", "prints", "inner", "ids"],
                 )
                 chunk += 1
 
-    schema = f"chunk long, bucket int, low binary, high binary, owner binary, sizes binary, prints binary, ids array<{kind.simpleString()}>"
+    schema = f"chunk long, bucket int, low binary, high binary, owner binary, sizes binary, prints binary, inner binary, ids array<{kind.simpleString()}>"
     return docs.mapInArrow(parts, schema)
 
 
 def _shared_shingles(table: pa.Table) -> pa.Table:
     """Of one hash range, the shingles that several documents hold, each with the logarithm of their number."""
     if table["bucket"][0].as_py() < 0:  # rows on documents pass
-        return table.select(["chunk", "sizes", "prints", "ids"]).add_column(1, "shingles", pa.nulls(len(table), pa.binary()))
+        return table.select(["chunk", "sizes", "prints", "inner", "ids"]).add_column(1, "shingles", pa.nulls(len(table), pa.binary()))
     column = {n: [x.as_buffer() for x in table[n]] for n in ("low", "high", "owner")}
     sizes = [b.size // 4 for b in column["low"]]
     low, high, owner = (
@@ -82,18 +90,20 @@ def _shared_shingles(table: pa.Table) -> pa.Table:
     hashes = low.astype(np.uint64) | (high.astype(np.uint64) << np.uint64(32))
     order = np.argsort(hashes)
     edges = np.flatnonzero(np.concatenate([[True], np.diff(hashes[order]) != 0, [True]]))
+    single = owner < MAX_DOCS
+    holders = np.where(single, 1, owner.astype(np.int64) - (MAX_DOCS - 1))
     count = np.empty(len(hashes), np.int64)
-    count[order] = np.repeat(np.diff(edges), np.diff(edges))
+    count[order] = np.repeat(np.add.reduceat(holders[order], edges[:-1]), np.diff(edges))
     # document (11 bits), commonness (5 bits), shingle (48 bits): sorting a document's values puts rare ones first
     commonness = np.minimum(np.log2(count), 31).astype(np.uint64)
-    packed = (owner.astype(np.uint64) << np.uint64(53)) | (commonness << np.uint64(HASH_BITS)) | hashes
+    packed = (np.where(single, owner, 0).astype(np.uint64) << np.uint64(53)) | (commonness << np.uint64(HASH_BITS)) | hashes
     packed, shared = np.where(count > 1, packed, np.uint64(0)), count > 1
     pieces, start = [], 0
     for size in sizes:
         pieces.append(packed[start : start + size][shared[start : start + size]].tobytes())
         start += size
-    empty = [pa.nulls(len(table), table.schema.field(n).type) for n in ("sizes", "prints", "ids")]
-    found = pa.table([table["chunk"], pa.array(pieces, pa.binary()), *empty], ["chunk", "shingles", "sizes", "prints", "ids"])
+    empty = [pa.nulls(len(table), table.schema.field(n).type) for n in ("sizes", "prints", "inner", "ids")]
+    found = pa.table([table["chunk"], pa.array(pieces, pa.binary()), *empty], ["chunk", "shingles", "sizes", "prints", "inner", "ids"])
     return found.filter(pc.greater(pc.binary_length(found["shingles"]), 0))
 
 
@@ -118,11 +128,18 @@ def _document_rows(table: pa.Table, percent: int) -> pa.Table:
     sizes = np.frombuffer(table["sizes"][about].as_buffer(), np.uint32).astype(np.int64)
     prints = np.frombuffer(table["prints"][about].as_buffer(), np.uint8).tobytes()
     packed = np.concatenate([np.empty(0, np.uint64), *[np.frombuffer(x.as_buffer(), np.uint64) for x in table["shingles"] if x.is_valid]])
+    # shingles that several documents of the slice hold came back once: give them to each
+    inner, mask = np.frombuffer(table["inner"][about].as_buffer(), np.uint64), np.uint64(2**HASH_BITS - 1)
+    packed = packed[np.argsort(packed & mask)]
+    place = np.searchsorted(packed & mask, inner & mask)
+    single = np.ones(len(packed), bool)
+    single[place] = False
+    packed = np.concatenate([packed[single], inner | (packed[place] & (np.uint64(31) << np.uint64(HASH_BITS)))])
     packed.sort()
     ends = np.searchsorted(packed, np.arange(len(sizes) + 1, dtype=np.uint64) << np.uint64(53))
-    if len(sizes) == 2048:  # the last bound does not fit 64 bits
+    if len(sizes) == MAX_DOCS:  # the last bound does not fit 64 bits
         ends[-1] = len(packed)
-    shingles = (packed & np.uint64(2**HASH_BITS - 1)).astype(np.int64)
+    shingles = (packed & mask).astype(np.int64)
     commonness = ((packed >> np.uint64(HASH_BITS)) & np.uint64(31)).astype(np.int64)
     sets, prefixes = [], []
     for start, end, size in zip(ends[:-1], ends[1:], sizes, strict=True):
@@ -176,7 +193,7 @@ def near_duplicates(
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     kind = rows.schema["id"].dataType.simpleString()
     shared = _index_parts(rows, words, buckets).groupBy("bucket").applyInArrow(
-        _shared_shingles, f"chunk long, shingles binary, sizes binary, prints binary, ids array<{kind}>"
+        _shared_shingles, f"chunk long, shingles binary, sizes binary, prints binary, inner binary, ids array<{kind}>"
     )
     documents, _ = tables.keep(
         shared.groupBy("chunk").applyInArrow(
