@@ -58,7 +58,7 @@ def write_archives(
         F.sha2(html, 256).alias("digest"),
     )
     large = F.octet_length("html") >= min_revisit
-    first = rows.where(large).groupBy("digest").agg(F.min("id").alias("first"))
+    first = rows.where(large).groupBy("digest").agg(F.min("id").alias("first"), F.count("*").alias("n")).where("n > 1").drop("n")
     rows = rows.join(first, "digest", "left")
 
     def name(page: Column, part: str) -> Column:
@@ -149,27 +149,29 @@ def assemble_captures(records: DataFrame) -> DataFrame:
 def archived_pages(spark: SparkSession, root: str) -> DataFrame:
     """Archive every crawled page, then read the archives back: one row per page with its payload's size and digest.
 
-    A revisit has the size of the payload that it refers to.
+    A revisit holds no payload: its own header names the digest, and the
+    metadata record of the same capture the size.
     """
     path = run_folder(spark, "warc")
     write_archives(read_corpus(spark, root, "pages"), path)
     payload = F.col("payload")
     records = read_archives(spark, path).select(
-        *HEADERS, F.octet_length(payload).cast("long").alias("payload_bytes"), F.sha2(payload, 256).alias("sha256")
-    )
-    captures = assemble_captures(records).where("response is not null").select("response.*")
-    held = captures.where("record_type = 'response'").select(
-        F.col("record_id").alias("held_id"), F.col("payload_bytes").alias("held_bytes"), F.col("sha256").alias("held_sha256")
+        *HEADERS,
+        F.octet_length(payload).cast("long").alias("payload_bytes"),
+        F.sha2(payload, 256).alias("sha256"),
+        F.when(F.col("record_type") == "metadata", payload.cast("string")).alias("fields"),
     )
+    captures = assemble_captures(records).where("response is not null")
+    captures = captures.select("response.*", F.get("metadata", F.lit(0))["fields"].alias("stated"))
     revisit = F.col("record_type") == "revisit"
 
     def page(record_id: str) -> Column:
         return F.url_decode(F.regexp_extract(record_id, r"^<urn:page:([^:]*):", 1)).try_cast("long")
 
-    return captures.join(held, F.col("refers_to") == F.col("held_id"), "left").select(
+    return captures.select(
         page("record_id").alias("page_id"),
-        F.when(revisit, F.col("held_bytes")).otherwise(F.col("payload_bytes")).alias("payload_bytes"),
-        F.when(revisit, F.col("held_sha256")).otherwise(F.col("sha256")).alias("payload_digest"),
+        F.when(revisit, F.regexp_extract("stated", r"payload-bytes: (\d+)", 1).try_cast("long")).otherwise(F.col("payload_bytes")).alias("payload_bytes"),
+        F.when(revisit, F.regexp_extract("payload_digest", "^sha256:(.*)", 1)).otherwise(F.col("sha256")).alias("payload_digest"),
         "record_type",
         page("refers_to").alias("refers_to"),
         F.col("target_uri").alias("url"),
