@@ -25,6 +25,7 @@ LISTED = (
     ("block", "net", "/fr/"),
 )
 BLOCK, ALLOW = "=block", "=allow"
+SPREAD = 64  # tasks that may share the pages of one set of tokens
 
 
 def url_host(url: Column) -> Column:
@@ -103,9 +104,10 @@ def judge_urls(
     labelled = judged.where("found is not null").select("tokens", "found.verdict")
     rules, _ = tables.keep(mine_rules(labelled, min_support, min_confidence), "rules")
     shapes = judged.where("found is null").groupBy("shape").agg(F.first("tokens").alias("tokens"))
-    sure = matched_rules(shapes, rules)
+    part = F.pmod(F.xxhash64("id", "host", "path"), F.lit(SPREAD)).cast("int")
+    sure = matched_rules(shapes, rules).withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(SPREAD - 1))))
     open_verdict = F.when(F.col("confidence").isNotNull(), "block").otherwise("allow")
-    return judged.join(sure, "shape", "left").select(
+    return judged.withColumn("part", part).join(sure, ["shape", "part"], "left").select(
         F.col("id").alias(id_col),
         "host",
         "path",
