@@ -205,7 +205,7 @@ def near_duplicates(
 
     racing = documents.where("shared is not null")
     nodes, _ = tables.keep(racing.groupBy("key").agg(F.first(F.struct("size", "shared", "prefix")).alias("set")).select("key", "set.*"), "nodes")
-    postings = nodes.select("key", "size", F.size("shared").alias("held"), F.explode(F.slice("shared", 1, F.col("prefix"))).alias("shingle"))
+    postings = nodes.select("key", "size", F.size("shared").alias("held"), F.posexplode(F.slice("shared", 1, F.col("prefix"))).alias("place", "shingle"))
     postings, _ = tables.keep(postings, "postings")
 
     first = postings.groupBy("shingle").agg(F.min(F.struct(F.col("size") - F.col("held"), "key", "size", "held")).alias("hub"), F.count("*").alias("n"))
@@ -220,10 +220,12 @@ def near_duplicates(
     divided = placed.groupBy("shingle").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low != high").select("shingle")
     heads = nodes.select("key", F.slice("shared", 1, F.col("prefix")).alias("head"))
     placed, _ = tables.keep(placed.join(divided, "shingle", "left_semi").join(heads, "key"), "placed")
-    columns = ["key", "size", "held", "component", "head"]
+    columns = ["key", "size", "held", "place", "component", "head"]
     sides = [placed.select("shingle", *[F.col(c).alias(f"{c}_{s}") for c in columns]) for s in "ab"]
-    # a pair is formed once, at the first shingle that both prefixes hold, and only if they share enough
-    met = sides[0].join(sides[1], "shingle").where("key_a < key_b and component_a != component_b").where(_can_be_similar(percent))
+    # a pair is formed once, at the first shingle that both prefixes hold, and only if they share enough;
+    # whatever else they share comes after it, so its places bound that before the prefixes are compared
+    met = sides[0].join(sides[1], "shingle").where("key_a < key_b and component_a != component_b")
+    met = met.where(F.expr(f"{100 + percent} * least(held_a - place_a, held_b - place_b) >= {percent} * (size_a + size_b)"))
     common = F.array_intersect("head_a", "head_b")
     enough = met.where((F.get(common, 0) == F.col("shingle")) & (F.size(common) >= _needed_matches(percent)))
     pairs = enough.select(F.col("key_a").alias("a"), F.col("key_b").alias("b"))
