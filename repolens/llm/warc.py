@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from repolens.llm.corpus import read_corpus
-from repolens.plans.workspace import run_folder
+from repolens.plans.workspace import RoundTables, run_folder
 
 END = "\r\n\r\n"
 REVISIT_PROFILE = "http://netpreservation.org/warc/1.1/revisit/identical-payload-digest"
@@ -161,6 +161,7 @@ def archived_pages(spark: SparkSession, root: str) -> DataFrame:
         F.sha2(payload, 256).alias("sha256"),
         F.when(F.col("record_type") == "metadata", payload.cast("string")).alias("fields"),
     )
+    records, _ = RoundTables(spark, "warc-records").keep(records, "records")  # assembly reads them three times
     captures = assemble_captures(records).where("response is not null")
     captures = captures.select("response.*", F.get("metadata", F.lit(0))["fields"].alias("stated"))
     revisit = F.col("record_type") == "revisit"
