@@ -218,18 +218,18 @@ def near_duplicates(
     linked = connected_components(links).withColumnRenamed("node", "key")
     placed = postings.join(linked, "key", "left").withColumn("component", F.coalesce("component", "key"))
     divided = placed.groupBy("shingle").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low != high").select("shingle")
-    heads = nodes.select("key", F.slice("shared", 1, F.col("prefix")).alias("head"))
-    placed, _ = tables.keep(placed.join(divided, "shingle", "left_semi").join(heads, "key"), "placed")
-    columns = ["key", "size", "held", "place", "component", "head"]
+    placed, _ = tables.keep(placed.join(divided, "shingle", "left_semi"), "placed")
+    columns = ["key", "size", "held", "place", "component"]
     sides = [placed.select("shingle", *[F.col(c).alias(f"{c}_{s}") for c in columns]) for s in "ab"]
-    # a pair is formed once, at the first shingle that both prefixes hold, and only if they share enough;
-    # whatever else they share comes after it, so its places bound that before the prefixes are compared
+    # whatever a pair shares comes after its first common shingle, whose places thus bound it;
+    # the prefixes themselves are fetched and compared only for the few pairs that this leaves
     met = sides[0].join(sides[1], "shingle").where("key_a < key_b and component_a != component_b")
     met = met.where(F.expr(f"{100 + percent} * least(held_a - place_a, held_b - place_b) >= {percent} * (size_a + size_b)"))
-    common = F.array_intersect("head_a", "head_b")
-    enough = met.where((F.get(common, 0) == F.col("shingle")) & (F.size(common) >= _needed_matches(percent)))
-    pairs = enough.select(F.col("key_a").alias("a"), F.col("key_b").alias("b"))
-    untried = pairs.join(tried.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")), ["a", "b"], "left_anti")
+    met = met.select(F.col("key_a").alias("a"), F.col("key_b").alias("b")).distinct()
+    untried, _ = tables.keep(met.join(tried.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")), ["a", "b"], "left_anti"), "untried")
+    heads = nodes.select("key", "size", F.size("shared").alias("held"), F.slice("shared", 1, F.col("prefix")).alias("head"))
+    both = untried.join(heads.toDF("a", "size_a", "held_a", "head_a"), "a").join(heads.toDF("b", "size_b", "held_b", "head_b"), "b")
+    untried = both.where(F.size(F.array_intersect("head_a", "head_b")) >= _needed_matches(percent)).select("a", "b")
     more, _ = tables.keep(_similar(untried, nodes, percent), "more-links")
 
     component = connected_components(links.union(more)).withColumnRenamed("node", "key")
