@@ -463,6 +463,44 @@ SELECT author, count(*) AS total_commits, count(DISTINCT repo_id) AS repo_count,
        max(TRY_CAST(substr(date, 1, 10) AS DATE)) AS last_day
 FROM c WHERE author IS NOT NULL GROUP BY author"""
 
+_PERIOD = "p AS (SELECT * FROM cd WHERE author IS NOT NULL AND day BETWEEN DATE '2024-01-01' AND DATE '2024-12-31')"
+
+REPOSITORY_REPORT_SQL = _with(_C, _CD, _PERIOD).rstrip() + f""",
+x AS (SELECT p.author, g.* FROM p JOIN git_diff g ON g.repo_id = p.repo_id AND g."commit" = p."commit"),
+h AS (SELECT repo_id, author, "commit", hunk_no, max(count_add) AS a, max(count_del) AS d FROM x GROUP BY ALL),
+l AS (SELECT repo_id, author, sum(a) AS a, sum(d) AS d FROM h GROUP BY ALL),
+f AS (SELECT repo_id, author, count(DISTINCT dst_file) AS n FROM x WHERE {_REAL} GROUP BY ALL),
+o AS (SELECT repo_id, "commit", {_label(_EXT, 'd')} AS kind FROM (
+      SELECT *, row_number() OVER (PARTITION BY repo_id, "commit" ORDER BY hunk_no, dst_file) AS rn FROM x) WHERE rn = 1),
+k AS (SELECT p.repo_id, p.author, count(*) AS commits, count(DISTINCT day) AS active_days,
+             count(*) FILTER (kind = 'Code') AS code, count(*) FILTER (kind = 'Documentation') AS documentation,
+             count(*) FILTER (kind = 'Other') AS other, count(*) FILTER (kind IS NULL) AS unchanged
+      FROM p LEFT JOIN o ON o.repo_id = p.repo_id AND o."commit" = p."commit" GROUP BY ALL)
+SELECT k.*, coalesce(l.a, 0) AS lines_added, coalesce(l.d, 0) AS lines_deleted, coalesce(f.n, 0) AS files
+FROM k LEFT JOIN l USING (repo_id, author) LEFT JOIN f USING (repo_id, author)"""
+
+AUTHOR_REPORT_SQL = _with(_C, _CD, _PERIOD).rstrip() + f""",
+t AS (SELECT author, count(*) AS total_commits, count(DISTINCT repo_id) AS repo_count FROM c GROUP BY author),
+a AS (SELECT author, count(*) AS period_commits, count(DISTINCT repo_id) AS period_repos FROM p GROUP BY author),
+b AS (SELECT author, hour FROM (SELECT author, {_HOUR} AS hour, count(*) AS n FROM p GROUP BY ALL) WHERE hour IS NOT NULL
+      QUALIFY row_number() OVER (PARTITION BY author ORDER BY n DESC, hour) = 1),
+x AS (SELECT DISTINCT author, dst_file FROM p JOIN git_diff g ON g.repo_id = p.repo_id AND g."commit" = p."commit" WHERE {_REAL}),
+f AS (SELECT author, count(*) AS files FROM x GROUP BY author),
+m AS (SELECT author, language FROM (SELECT author, {_label(_EXT, 'c')} AS language, count(*) AS n FROM x GROUP BY ALL)
+      WHERE language IS NOT NULL QUALIFY row_number() OVER (PARTITION BY author ORDER BY n DESC, language) = 1)
+SELECT author, total_commits, repo_count, period_commits, period_repos, hour AS busiest_hour,
+       coalesce(files, 0) AS files, language AS main_language
+FROM a JOIN t USING (author) LEFT JOIN b USING (author) LEFT JOIN f USING (author) LEFT JOIN m USING (author)"""
+
+LANGUAGE_TRENDS_SQL = _with(_C, _CD).rstrip() + f""",
+x AS (SELECT cd.author, year(day) AS year, g.*, {_label(_EXT, 'b')} AS language
+      FROM cd JOIN git_diff g ON g.repo_id = cd.repo_id AND g."commit" = cd."commit" WHERE {_REAL}),
+h AS (SELECT language, year, author, repo_id, "commit", hunk_no, max(count_add + count_del) AS lines
+      FROM x WHERE language IS NOT NULL GROUP BY ALL),
+t AS (SELECT language, year, count(DISTINCT (repo_id, "commit")) AS commits, count(DISTINCT author) AS authors, sum(lines) AS lines
+      FROM h GROUP BY ALL)
+SELECT *, lines / nullif(sum(lines) OVER (PARTITION BY year), 0) AS share FROM t"""
+
 
 REPORT_SQL: dict[str, str] = {
     name[: -len("_SQL")].lower(): value

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from repolens.operators import approx, graph, languages, learned, productivity, quality, repos, scope, team
+from repolens.operators import approx, graph, languages, learned, periods, productivity, quality, repos, scope, team
 from repolens.operators import authors as author_reports
 from repolens.operators import timeseries
 from repolens.sources.manifest import validate_sources as _validate
@@ -163,6 +163,36 @@ def repo_summary(spark: SparkSession, root: str) -> DataFrame:
     return repos.repo_summary(_commits(spark, root), _changes(spark, root))
 
 
+# Periods
+
+
+def repository_report(
+    spark: SparkSession,
+    root: str,
+    start: str | None = "2024-01-01",
+    end: str | None = "2024-12-31",
+    repo_id: int | None = None,
+    authors: tuple[str, ...] | None = None,
+    line_counts: str = "per_hunk",
+) -> DataFrame:
+    return periods.repository_report(_commits(spark, root), _changes(spark, root), start, end, repo_id, authors, line_counts)
+
+
+def author_report(
+    spark: SparkSession,
+    root: str,
+    start: str | None = "2024-01-01",
+    end: str | None = "2024-12-31",
+    repo_id: int | None = None,
+    authors: tuple[str, ...] | None = None,
+) -> DataFrame:
+    return periods.author_report(_commits(spark, root), _changes(spark, root), start, end, repo_id, authors)
+
+
+def language_trends(spark: SparkSession, root: str) -> DataFrame:
+    return periods.language_trends(_commits(spark, root), _changes(spark, root))
+
+
 # Time series
 
 
