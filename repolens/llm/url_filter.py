@@ -1,9 +1,9 @@
 """URL filtering by an explicit host-and-path list and by mined token rules.
 
 The list decides the urls it covers. Those verdicts are the labels from which
-FP-growth mines combinations of url tokens that go with blocking; combinations
-with enough support and confidence then judge the urls that the list leaves
-open. Rules are matched through an inverted index from token to rule, once per
+FP-growth mines combinations of url tokens that go with blocking. Combinations
+with enough support there, and enough confidence among all urls, then judge the
+urls that the list leaves open. Rules are matched through an inverted index from token to rule, once per
 distinct set of tokens and not once per page.
 """
 
@@ -59,25 +59,36 @@ def url_tokens(url: Column, host: Column, path: Column) -> Column:
     return F.array_sort(F.array_distinct(F.concat(labels, parts, names)))
 
 
-def mine_rules(shapes: DataFrame, min_support: float, min_confidence: float) -> DataFrame:
-    """Token combinations (``tokens``, ``confidence``) that go with blocking.
+def mine_rules(labelled: DataFrame, min_support: float, min_confidence: float) -> DataFrame:
+    """Token combinations (``rule_id``, ``tokens``) that go with blocking among labelled urls.
 
-    ``shapes`` holds ``tokens`` and ``verdict`` per labelled url. A combination
-    is dropped if a part of it is as sure.
+    ``labelled`` holds ``tokens`` and ``verdict`` per url that the list decides.
     """
-    labelled = shapes.select(F.concat("tokens", F.array(F.concat(F.lit("="), "verdict"))).alias("items"))
-    model = FPGrowth(itemsCol="items", minSupport=min_support, minConfidence=min_confidence).fit(labelled)
+    items = labelled.select(F.concat("tokens", F.array(F.concat(F.lit("="), "verdict"))).alias("items"))
+    model = FPGrowth(itemsCol="items", minSupport=min_support, minConfidence=min_confidence).fit(items)
     rules = model.associationRules.where(F.array_contains("consequent", BLOCK)).where(~F.array_contains("antecedent", ALLOW))
-    rules = rules.select(F.array_sort("antecedent").alias("tokens"), "confidence", "support")
+    rules = rules.select(F.array_sort("antecedent").alias("tokens"))
     return rules.withColumn("rule_id", F.xxhash64("tokens"))
 
 
-def matched_rules(shapes: DataFrame, rules: DataFrame) -> DataFrame:
-    """For each ``shape`` (with ``tokens``): the confidence of its surest rule, all of whose tokens it holds."""
-    index = rules.select("rule_id", "confidence", F.size("tokens").alias("length"), F.explode("tokens").alias("token"))
-    held = shapes.select("shape", F.explode("tokens").alias("token"))
-    full = held.join(index, "token").groupBy("shape", "rule_id", "length", "confidence").agg(F.count("*").alias("n"))
-    return full.where("n = length").groupBy("shape").agg(F.max("confidence").alias("confidence"))
+def held_rules(shapes: DataFrame, rules: DataFrame) -> DataFrame:
+    """Each shape beside every rule all of whose tokens it holds, with the columns of both except ``tokens``."""
+    index = rules.select("*", F.size("tokens").alias("length"), F.explode("tokens").alias("token")).drop("tokens")
+    held = shapes.select("*", F.explode("tokens").alias("token")).drop("tokens")
+    pairs = held.join(index, "token")
+    full = pairs.groupBy(*[c for c in pairs.columns if c != "token"]).agg(F.count("*").alias("n"))
+    return full.where("n = length").drop("n", "length")
+
+
+def sure_rules(shapes: DataFrame, rules: DataFrame, min_confidence: float) -> DataFrame:
+    """The rules with ``confidence``: the share of all urls holding their tokens that the list blocks.
+
+    ``shapes`` holds ``urls`` and ``blocked``, the numbers of urls. Urls that the
+    list leaves open count as not blocked: a list that only blocks on some host
+    says nothing against the rest of that host.
+    """
+    measured = held_rules(shapes, rules.select("rule_id", "tokens")).groupBy("rule_id").agg((F.sum("blocked") / F.sum("urls")).alias("confidence"))
+    return rules.join(measured.where(F.col("confidence") >= min_confidence), "rule_id")
 
 
 def judge_urls(
@@ -101,11 +112,19 @@ def judge_urls(
     judged = split.select("id", "host", "path", listed_rule(host, path, listed).alias("found"), url_tokens(F.col("url"), host, path).alias("tokens"))
     judged, _ = tables.keep(judged.withColumn("shape", F.xxhash64("tokens")), "urls")
 
+    # confidence among labelled urls is never below that among all urls, so no sure rule is missed here
     labelled = judged.where("found is not null").select("tokens", "found.verdict")
-    rules, _ = tables.keep(mine_rules(labelled, min_support, min_confidence), "rules")
-    shapes = judged.where("found is null").groupBy("shape").agg(F.first("tokens").alias("tokens"))
+    mined, _ = tables.keep(mine_rules(labelled, min_support, min_confidence), "mined")
+    shapes = judged.groupBy("shape").agg(
+        F.first("tokens").alias("tokens"),
+        F.count("*").alias("urls"),
+        F.count_if(F.col("found.verdict") == "block").alias("blocked"),
+        F.count_if(F.col("found").isNull()).alias("open"),
+    )
+    rules, _ = tables.keep(sure_rules(shapes, mined, min_confidence), "rules")
+    surest = held_rules(shapes.where("open > 0").select("shape", "tokens"), rules).groupBy("shape").agg(F.max("confidence").alias("confidence"))
     part = F.pmod(F.xxhash64("id", "host", "path"), F.lit(SPREAD)).cast("int")
-    sure = matched_rules(shapes, rules).withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(SPREAD - 1))))
+    sure = surest.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(SPREAD - 1))))
     open_verdict = F.when(F.col("confidence").isNotNull(), "block").otherwise("allow")
     return judged.withColumn("part", part).join(sure, ["shape", "part"], "left").select(
         F.col("id").alias(id_col),

@@ -121,6 +121,13 @@ def test_mined_rules_block_what_looks_like_blocked_urls(spark):
     assert verdicts[99] == "block" and verdicts[41] == "allow"
 
 
+def test_hosts_with_some_blocked_paths_stay_open_elsewhere(spark):
+    rows = [(i, f"http://h{i % 5}.net/{['es', 'en', 'de'][i % 3]}/") for i in range(60)]
+    rows += [(i, f"http://h{i % 5}.org/en/") for i in range(60, 90)] + [(i, f"http://a.example.com/en/{i}") for i in range(90, 110)]
+    judged = judge_urls(spark.createDataFrame(rows, "page_id long, url string")).collect()
+    assert {r.page_id for r in judged if r.verdict == "block"} == {*range(0, 60, 3), *range(90, 110)}
+
+
 def test_archives_give_back_payloads_with_blank_lines_and_record_headers(spark, tmp_path):
     page = "\r\n\r\nWARC/1.1\r\nWARC-Type: response\r\n\r\n" + "é" * 80 + "\r\n"
     rows = [(3, "http://a/\r\n", page), (1, None, page), (2, "u", "short"), (4, "u", "short"), (5, "u", None)]
