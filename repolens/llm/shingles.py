@@ -77,8 +77,9 @@ def shingle_sets(texts: pa.Array, words: int) -> tuple[np.ndarray, np.ndarray]:
     for k in range(1, words):
         more = np.zeros(n, np.uint64)
         same = np.zeros(n, bool)
-        same[: n - k] = owner[k:] == owner[: n - k]
-        more[: n - k] = hashes[k:]
+        pairs = max(n - k, 0)  # none if the slice has no more than k words
+        same[:pairs] = owner[k:] == owner[:pairs]
+        more[:pairs] = hashes[k:]
         shingle = mix(shingle + np.uint64(k)) + np.where(same, more, np.uint64(0))
         full &= same
     opens = np.concatenate([[True], owner[1:] != owner[:-1]])

@@ -72,6 +72,13 @@ def test_near_duplicates_equal_brute_force(spark):
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in got} == {i: (len(s), want[i]) for i, s in sets.items()}
 
 
+def test_a_table_may_hold_fewer_words_than_a_shingle(spark):
+    for text in ("one", "two words", "now three words"):
+        docs = spark.createDataFrame([(1, text, 0)], DOCS)
+        assert [(r.doc_id, r.n_shingles, r.component_id) for r in near_duplicates(docs).collect()] == [(1, 1, 1)]
+        assert drop_near_duplicates(docs).collect() == docs.collect()
+
+
 def test_near_duplicate_stage_keeps_texts_without_words_and_one_of_each_group(spark):
     text = " ".join(map(str, range(60)))
     docs = spark.createDataFrame([(1, text, 0), (1, text, 0), (None, text + " end", 0), (3, None, 0), (4, "", 0)], DOCS)
