@@ -23,8 +23,8 @@ from repolens.plans.workspace import RoundTables
 
 TURN_END = b"</turn>\n"
 SLICE_BYTES = 16 << 20
-#: control strings and how they are written inside a text; the backslash comes first
-ESCAPES = (("\\", "\\\\"), ("###", "#\\##"), ("</turn>", "<\\/turn>"))
+#: what is written differently inside a text: the backslash comes first, and no three # stay together in a run of any length
+ESCAPES = (("\\", "\\\\"), ("##", "#\\#"), ("</turn>", "<\\/turn>"))
 HEADER = re.compile(rb"### ((?:[^\\:]|\\.)*): ", re.DOTALL)
 ESCAPED = re.compile(rb"\\(.)", re.DOTALL)
 
