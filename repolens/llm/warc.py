@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from repolens.llm.corpus import read_corpus
+from repolens.llm.corpus import ROW, numbered, read_corpus
 from repolens.plans.workspace import RoundTables, run_folder
 
 END = "\r\n\r\n"
@@ -47,8 +47,8 @@ def write_archives(
 
     Of pages with the same payload of ``min_revisit`` bytes or more, the one
     with the smallest id holds it; the others are revisit records that refer to
-    it. A null page is an empty payload, a null url leaves its header out. Rows
-    repeated with the same id and payload give the same records again.
+    it. A null page is an empty payload, a null url leaves its header out. Every
+    row has records of its own, also if its id is null or repeated.
     """
     html = F.coalesce(F.col(html_col), F.lit(""))
     rows = pages.select(
@@ -56,36 +56,38 @@ def write_archives(
         F.regexp_replace(F.col(url_col), r"[\r\n]", "%0A").alias("url"),
         html.alias("html"),
         F.sha2(html, 256).alias("digest"),
+        (F.octet_length(html) >= min_revisit).alias("large"),
     )
-    large = F.octet_length("html") >= min_revisit
-    first = rows.where(large).groupBy("digest").agg(F.min("id").alias("first"), F.count("*").alias("n")).where("n > 1").drop("n")
+    rows = numbered(rows, "warc-pages")
+    holder = F.min(F.struct(F.col("id").isNull().alias("unnamed"), "id", ROW))
+    first = rows.where("large").groupBy("digest").agg(holder.alias("first"), F.count("*").alias("n")).where("n > 1").drop("n")
     rows = rows.join(first, "digest", "left")
 
-    def name(page: Column, part: str) -> Column:
+    def name(page: Column, row: Column, part: str) -> Column:
         key = F.url_encode(F.coalesce(page.cast("string"), F.lit("")))
-        return F.concat(F.lit("<urn:page:"), key, F.lit(":"), F.col("digest"), F.lit(f":{part}>"))
+        return F.concat(F.lit("<urn:page:"), key, F.lit(":"), F.col("digest"), F.lit(":"), row.cast("string"), F.lit(f":{part}>"))
 
     date = F.date_format(F.to_utc_timestamp(F.current_timestamp(), F.current_timezone()), "yyyy-MM-dd'T'HH:mm:ss'Z'")
     common = [("WARC-Date", date), ("WARC-Target-URI", F.col("url"))]
     digest = ("WARC-Payload-Digest", F.concat(F.lit("sha256:"), F.col("digest")))
     http = ("Content-Type", F.lit("application/http"))
     head = F.lit(f"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8{END}")
-    page = F.col("id")
-    response = ("WARC-Record-ID", name(page, "response"))
+    page, row = F.col("id"), F.col(ROW)
+    response = ("WARC-Record-ID", name(page, row, "response"))
     request = _record(
         "request",
-        [("WARC-Record-ID", name(page, "request")), ("WARC-Concurrent-To", response[1]), *common, http],
+        [("WARC-Record-ID", name(page, row, "request")), ("WARC-Concurrent-To", response[1]), *common, http],
         F.concat(F.lit("GET "), F.coalesce("url", F.lit("/")), F.lit(f" HTTP/1.1{END}")),
     )
     full = _record("response", [response, *common, digest, http], F.concat(head, "html"))
-    profile = [("WARC-Profile", F.lit(REVISIT_PROFILE)), ("WARC-Refers-To", name(F.col("first"), "response"))]
+    profile = [("WARC-Profile", F.lit(REVISIT_PROFILE)), ("WARC-Refers-To", name(F.col("first.id"), F.col(f"first.{ROW}"), "response"))]
     revisit = _record("revisit", [response, *profile, *common, digest, http], head)
     metadata = _record(
         "metadata",
-        [("WARC-Record-ID", name(page, "metadata")), ("WARC-Concurrent-To", response[1]), *common, ("Content-Type", F.lit("application/warc-fields"))],
+        [("WARC-Record-ID", name(page, row, "metadata")), ("WARC-Concurrent-To", response[1]), *common, ("Content-Type", F.lit("application/warc-fields"))],
         F.concat(F.lit("payload-bytes: "), F.octet_length("html").cast("string")),
     )
-    capture = F.when(large & (F.col("first") != page), revisit).otherwise(full)
+    capture = F.when(F.col("large") & (F.col(f"first.{ROW}") != row), revisit).otherwise(full)
     records = rows.select(F.explode(F.array(request, capture, metadata)).alias("value"))
     records.write.option("lineSep", END).option("compression", "gzip").text(path)
 

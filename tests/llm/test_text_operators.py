@@ -148,6 +148,16 @@ def test_archives_give_back_payloads_with_blank_lines_and_record_headers(spark,
     assert {k: bytes(found[k].response.payload).decode() for k in "1245"} == {"1": page, "2": "short", "4": "short", "5": ""}
 
 
+def test_archives_keep_every_row_of_pages_with_null_or_repeated_ids(spark, tmp_path):
+    rows = [(i, f"http://a/{n}", html) for i in (None, 1) for html in ("short", "long " * 40) for n in (1, 2, 2)]
+    write_archives(spark.createDataFrame(rows, "page_id long, url string, html string"), str(tmp_path / "w"))
+    captures = assemble_captures(read_archives(spark, str(tmp_path / "w"))).collect()
+    assert sorted(c.response.target_uri for c in captures) == sorted(url for _, url, _ in rows)
+    assert all(len(c.requests) == len(c.metadata) == 1 for c in captures)
+    whole = [c.capture_id for c in captures if bytes(c.response.payload) == b"long " * 40]
+    assert len(whole) == 1 and [c.response.refers_to for c in captures if c.response.record_type == "revisit"] == whole * 5
+
+
 def test_quality_holds_out_a_fifth_and_learns_the_rest(spark, data_dir):
     root = os.path.join(data_dir, "sf0.1")
     labels = read_corpus(spark, root, "labels")
