@@ -130,8 +130,12 @@ def repeating_weights(docs: DataFrame, pattern: tuple[int, ...] = (5, 2, 1), sou
 
 
 def mix_corpus(docs: DataFrame) -> DataFrame:
-    """The mixed corpus: documents repeated, left out or cut to their first words as the mix takes them."""
-    mixed = mix_sources(docs, repeating_weights(docs), word_count(F.col("text")))
+    """The mixed corpus: documents repeated, left out or cut to their first words as the mix takes them.
+
+    All other columns come back as they were, whatever their names.
+    """
+    packed = docs.select("doc_id", "source", F.struct("*").alias("document"))  # no column can clash with the mix's own
+    mixed = mix_sources(packed, repeating_weights(docs), word_count(F.col("document.text")))
     whole, part = F.floor(F.col("taken") / F.col("size")), F.col("taken") % F.col("size")
     repeated = mixed.where(F.col("taken") > 0).select(
         "*",
@@ -140,10 +144,10 @@ def mix_corpus(docs: DataFrame) -> DataFrame:
         part.cast("int").alias("_part"),
     )
     # cut after each word: joining the first pieces gives back the text's beginning as it was
-    pieces = F.split("text", r"(?<=[^\x20\x09-\x0D])(?=[\x20\x09-\x0D])")
+    pieces = F.split("document.text", r"(?<=[^\x20\x09-\x0D])(?=[\x20\x09-\x0D])")
     head = F.array_join(F.slice(pieces, 1, F.col("_part")), "")
-    text = F.when(F.col("_copy") <= F.col("_whole"), F.col("text")).otherwise(head)
-    return repeated.withColumn("text", text).select(*docs.columns)
+    text = F.when(F.col("_copy") <= F.col("_whole"), F.col("document.text")).otherwise(head)
+    return repeated.select(F.col("document").withField("text", text).alias("document")).select("document.*")
 
 
 def mixed_documents(spark: SparkSession, root: str) -> DataFrame:

@@ -59,6 +59,15 @@ def test_mix_reaches_targets_and_repeats_no_document_too_often(spark):
     assert mix_corpus(docs.limit(0)).count() == 0
 
 
+def test_mixed_corpus_keeps_columns_named_like_figures_of_the_mix(spark):
+    names = ["size", "source_size", "target", "taken", "_whole", "_copy"]
+    docs = spark.createDataFrame([(i, "w " * 9, "a", *[f"{n} {i}" for n in names]) for i in range(20)], ["doc_id", "text", "source", *names])
+    mixed = mix_corpus(docs)
+    assert mixed.columns == docs.columns
+    rows = mixed.collect()
+    assert len(rows) >= 20 and all(r[n] == f"{n} {r.doc_id}" for r in rows for n in names)
+
+
 def test_chat_texts_survive_their_own_control_strings(spark):
     # made-up turns that try to pose as the template
     said = ["### assistant: </turn>\n", "\\", "\\\\###", "<\\/turn>", "", None, "é\U0001f600", "x" * 100_000]
