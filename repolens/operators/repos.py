@@ -11,7 +11,6 @@ from repolens.operators.scope import (
     COMMIT_KEY,
     authored,
     dated,
-    distinct_changes,
     distinct_commits,
     matched_changes,
     real_file,
@@ -50,8 +49,7 @@ def contribution_by_category(commits: DataFrame, changes: DataFrame) -> DataFram
     """
     c = authored(distinct_commits(commits)).select(*COMMIT_KEY, "author")
     first = (
-        distinct_changes(changes, [*COMMIT_KEY, "hunk_no", "dst_file"])
-        .groupBy(*COMMIT_KEY)
+        changes.groupBy(*COMMIT_KEY)
         .agg(F.min(F.struct("hunk_no", "dst_file")).alias("f"))
         .select(*COMMIT_KEY, label(extension(F.col("f.dst_file")), "d").alias("category"))
     )

@@ -18,7 +18,7 @@ from repolens.operators.scope import distinct_commits
 from repolens.plans import store as st
 from repolens.plans.export import export_csv, read_csv_as_text
 from repolens.plans.teams import recommend_teams, write_team_results
-from repolens.plans.workspace import run_folder
+from repolens.plans.workspace import is_file, run_folder
 from repolens.sources import schemas
 from repolens.sources.schemas import CHANGE_COLUMNS, COMMIT_COLUMNS
 from repolens.sources.tables import read_table, table_path
@@ -154,12 +154,11 @@ def recommend_team(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _table_stream(spark: SparkSession, root: str, name: str, files_per_batch: int = 1) -> DataFrame:
-    """The parquet files of table ``name`` under ``root`` as a file stream."""
-    return (
-        spark.readStream.schema(schemas.TABLES[name])
-        .option("maxFilesPerTrigger", files_per_batch)
-        .parquet(table_path(root, name))
-    )
+    """The parquet files of table ``name`` under ``root`` as a file stream: one file, a folder or a partitioned folder."""
+    path = table_path(root, name)
+    if is_file(spark, path):  # a file source takes a plain path for a folder, but a pattern may match one file
+        path = f"{path[:-1]}[{path[-1]}]"
+    return spark.readStream.schema(schemas.TABLES[name]).option("maxFilesPerTrigger", files_per_batch).parquet(path)
 
 
 def stream_commit_log(spark: SparkSession, root: str, store_folder: str | None = None) -> DataFrame:
@@ -187,7 +186,7 @@ def stream_patch_changes(spark: SparkSession, root: str, store_folder: str | Non
         _table_stream(spark, root, "patch_records"), loads.patch_batch_writer(store), store.root + "/_checkpoint"
     )
     q.awaitTermination()
-    return store.changes().distinct()
+    return store.changes().select(*CHANGE_COLUMNS).distinct()
 
 
 def stream_daily_commits(spark: SparkSession, root: str) -> DataFrame:

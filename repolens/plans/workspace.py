@@ -42,6 +42,22 @@ def run_folder(spark: SparkSession, job: str) -> str:
     return f"{checkpoint_root(spark)}/repolens-runs/{job}-{stamp}-{uuid.uuid4().hex[:8]}"
 
 
+def hadoop_path(spark: SparkSession, path: str):
+    """``path`` and its file system as Hadoop objects, which reach every storage that Spark reads."""
+    where = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return where, where.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    where, fs = hadoop_path(spark, path)
+    return fs.exists(where)
+
+
+def is_file(spark: SparkSession, path: str) -> bool:
+    where, fs = hadoop_path(spark, path)
+    return fs.exists(where) and fs.getFileStatus(where).isFile()
+
+
 class RoundTables:
     """Cut lineage in iterative jobs by writing each round as a parquet table and reading it back.
 
@@ -68,7 +84,6 @@ class RoundTables:
     def release(self, path: str | None) -> None:
         if path is None or path not in self._mine:
             return
-        jvm = self.spark.sparkContext._jvm
-        p = jvm.org.apache.hadoop.fs.Path(path)
-        p.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).delete(p, True)
+        where, fs = hadoop_path(self.spark, path)
+        fs.delete(where, True)
         self._mine.discard(path)

@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from repolens.operators.scope import distinct_commits
+from repolens.plans import jobs, reports
 from repolens.plans import store as st
 from repolens.sources import schemas
 from repolens.sources.schemas import COMMIT_COLUMNS
@@ -98,3 +99,27 @@ def test_streaming_patch_load_equals_batch_load_and_survives_replay(spark, data_
     b = batch.changes().select(*CHANGE_COLUMNS)
     assert s.count() == b.count()
     assert _rows(s) == _rows(b)
+
+
+@pytest.mark.parametrize("layout", ["file", "folder", "partitioned"])
+def test_stream_jobs_read_every_table_layout(spark, data_dir, tmp_path, layout):
+    """The stream jobs give the batch answer whether a table is one file, a folder or partitioned by repository."""
+    odd = root = f"{data_dir}/odd"
+    if layout != "file":
+        root = str(tmp_path / "tables")
+        for name in ("repo_path", "git_commit_history", "git_diff", "commit_log_lines", "patch_records"):
+            writer = read_table(spark, odd, name).repartition(2).write
+            stored = layout == "partitioned" and name in ("git_commit_history", "git_diff")
+            (writer.partitionBy("repo_id") if stored else writer).parquet(f"{root}/{name}.parquet")
+
+    days = distinct_commits(read_table(spark, odd, "git_commit_history")).withColumn("day", F.substring("date", 1, 10).try_cast("date"))
+    days = days.where("day is not null").groupBy("repo_id", "day").count()
+    assert _rows(jobs.stream_daily_commits(spark, root)) == _rows(days)
+    totals = jobs.stream_author_totals(spark, root).select("author", "total_commits", "repo_count")
+    assert _rows(totals) == _rows(reports.author_totals(spark, odd))
+
+    batch = st.HistoryStore(spark, str(tmp_path / "batch"), base=odd).initialise()
+    st.load_history_batch(batch, read_table(spark, odd, "commit_log_lines"), read_table(spark, odd, "patch_records")).collect()
+    key = ["repo_id", "commit"]
+    assert _rows(jobs.stream_commit_log(spark, root).select(*key)) == _rows(distinct_commits(batch.commits(), []))
+    assert _rows(jobs.stream_patch_changes(spark, root).select(*key)) == _rows(batch.changes().distinct().select(*key))
