@@ -40,32 +40,42 @@ def _record(kind: str, headers: list[tuple[str, Column]], block: Column) -> Colu
     return F.concat(*lines, F.lit("\r\nContent-Length: "), F.octet_length(block).cast("string"), F.lit(END), block)
 
 
+def stored_place() -> Column:
+    """Where a row of a stored Parquet table lies: a checksum of its file's path, and its position there."""
+    return F.concat_ws("-", F.hex(F.xxhash64("_metadata.file_path")), F.col("_metadata.row_index").cast("string"))
+
+
 def write_archives(
-    pages: DataFrame, path: str, id_col: str = "page_id", url_col: str = "url", html_col: str = "html", min_revisit: int = 100
+    pages: DataFrame, path: str, id_col: str = "page_id", url_col: str = "url", html_col: str = "html", min_revisit: int = 100,
+    place: Column | None = None,
 ) -> None:
     """Write a request, a response and a metadata record for every page.
 
     Of pages with the same payload of ``min_revisit`` bytes or more, the one
     with the smallest id holds it; the others are revisit records that refer to
     it. A null page is an empty payload, a null url leaves its header out. Every
-    row has records of its own, also if its id is null or repeated.
+    row has records of its own, also if its id is null or repeated. ``place`` tells
+    such rows apart and must give the same text whenever a row is read, as
+    ``stored_place`` does; without it, the pages are numbered and stored once more.
     """
     html = F.coalesce(F.col(html_col), F.lit(""))
+    if place is None:
+        pages, place = numbered(pages, "warc-pages"), F.col(ROW).cast("string")
     rows = pages.select(
+        place.alias(ROW),
         F.col(id_col).alias("id"),
         F.regexp_replace(F.col(url_col), r"[\r\n]", "%0A").alias("url"),
         html.alias("html"),
         F.sha2(html, 256).alias("digest"),
         (F.octet_length(html) >= min_revisit).alias("large"),
     )
-    rows = numbered(rows, "warc-pages")
     holder = F.min(F.struct(F.col("id").isNull().alias("unnamed"), "id", ROW))
     first = rows.where("large").groupBy("digest").agg(holder.alias("first"), F.count("*").alias("n")).where("n > 1").drop("n")
     rows = rows.join(first, "digest", "left")
 
     def name(page: Column, row: Column, part: str) -> Column:
         key = F.url_encode(F.coalesce(page.cast("string"), F.lit("")))
-        return F.concat(F.lit("<urn:page:"), key, F.lit(":"), F.col("digest"), F.lit(":"), row.cast("string"), F.lit(f":{part}>"))
+        return F.concat(F.lit("<urn:page:"), key, F.lit(":"), F.col("digest"), F.lit(":"), row, F.lit(f":{part}>"))
 
     date = F.date_format(F.to_utc_timestamp(F.current_timestamp(), F.current_timezone()), "yyyy-MM-dd'T'HH:mm:ss'Z'")
     common = [("WARC-Date", date), ("WARC-Target-URI", F.col("url"))]
@@ -155,7 +165,7 @@ def archived_pages(spark: SparkSession, root: str) -> DataFrame:
     metadata record of the same capture the size.
     """
     path = run_folder(spark, "warc")
-    write_archives(read_corpus(spark, root, "pages"), path)
+    write_archives(read_corpus(spark, root, "pages"), path, place=stored_place())
     payload = F.col("payload")
     records = read_archives(spark, path).select(
         *HEADERS,
