@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from repolens.operators import authors, team
 from repolens.operators.scope import distinct_commits
 from repolens.plans import store as st
+from repolens.plans import versions
 from repolens.plans.export import export_csv, read_csv_as_text
 from repolens.plans.teams import recommend_teams, write_team_results
 from repolens.plans.workspace import is_file, run_folder
@@ -115,6 +116,18 @@ def load_history_batch(spark: SparkSession, root: str, store_folder: str | None
     )
 
 
+def load_and_report(spark: SparkSession, root: str, store_folder: str | None = None) -> DataFrame:
+    """Load both exports and rebuild the repository overview and the author list as one new version of the store.
+
+    Returns the overview. The store lies in ``store_folder``, where later loads
+    go on from it, or else in a new run folder.
+    """
+    store = store_folder or run_folder(spark, "load_and_report")
+    before = versions.latest_version(spark, store, root)
+    lines, records = read_table(spark, root, "commit_log_lines"), read_table(spark, root, "patch_records")
+    return versions.load_and_report(before, lines, records).report(versions.OVERVIEW)
+
+
 def compact_commit_history(spark: SparkSession, root: str) -> DataFrame:
     target = run_folder(spark, "compact_commit_history") + "/git_commit_history"
     return st.compact_table(read_table(spark, root, "git_commit_history"), ["repo_id", "commit"], target)
