@@ -42,7 +42,7 @@ NOTICES = [
     ("cc-by-sa", "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License", ["attribution sharealike"]),
     ("cc-by-nc", "Licensed under CC BY-NC 4.0", ["cc by nc"]),
     ("cc-by-nc", "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License", ["attribution noncommercial"]),
-]
+]
 
 #: A-Z as a-z; digits, letters and all bytes of non-ASCII characters stay; the rest separates words
 _WORDS = bytes(b if chr(b).isalnum() or b > 127 else 32 for b in bytes(range(256)).lower())
@@ -160,7 +160,7 @@ def find_licenses(
         ("n_words", pa.int64()),
         ("phrases", pa.list_(pa.struct([("label", pa.string()), ("start", pa.int64())]))),
         ("notices", pa.list_(pa.struct([("label", pa.string()), ("start", pa.int64()), ("end", pa.int64()), ("share", pa.float64())]))),
-    ])
+    ])
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -172,7 +172,7 @@ def find_licenses(
                     "n_words": len(words),
                     "phrases": [dict(zip(("label", "start"), x, strict=True)) for x in named],
                     "notices": [dict(zip(("label", "start", "end", "share"), x, strict=True)) for x in hits],
-                })
+                })
             columns = pa.RecordBatch.from_pylist(out, found)
             yield pa.RecordBatch.from_arrays([batch["id"], *columns.columns], ["id", *found.names])
 
@@ -192,4 +192,4 @@ def document_licenses(spark: SparkSession, root: str) -> DataFrame:
         "doc_id", "n_words", F.size(starts).cast("long").alias("n_base"),
         F.array_min(starts).alias("first_word"), F.array_max(starts).alias("last_word"),
         F.array_join(base, ",").alias("base_labels"), F.array_join(every, ",").alias("labels"), best.alias("score"),
-    )
+    )

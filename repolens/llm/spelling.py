@@ -212,7 +212,7 @@ def spelling_variants(words: DataFrame, min_letters: int = 6, min_count: int = 5
     known = known.select(
         "word", F.when(frequent, F.col("best.near")).alias("form"), "n",
         F.coalesce("n_near", F.lit(0)).alias("n_near"), F.when(frequent, F.col("form_n")).alias("form_n"),
-    )
+    )
     known, _ = tables.keep(known, "forms")
     roots = _roots(known.where("form is not null"), tables)
     return known.join(roots, "word", "left").select("word", "form", F.coalesce("root", "word").alias("root"), "n", "n_near", "form_n")

@@ -18,6 +18,7 @@ import itertools
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from repolens.functions.blocks import pairs_within
 from repolens.functions.ranking import number_rows
 from repolens.operators.components import connected_components
 from repolens.operators.scope import authored, distinct_commits, touched_files
@@ -29,27 +30,10 @@ def file_contributions(commits: DataFrame, changes: DataFrame) -> DataFrame:
     return touched_files(changes, authored(distinct_commits(commits, ["author"]))).select("author", "repo_id", "dst_file").distinct()
 
 
-def _in_blocks(contributions: DataFrame, block_size: int) -> DataFrame:
-    """Add ``_blocks``, into how many blocks a file's authors are dealt, and each author's ``_block``."""
-    file = ["repo_id", "dst_file"]
-    popular = contributions.groupBy(*file).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > block_size)
-    sized = contributions.join(popular, file, "left")
-    blocks = F.coalesce(F.ceil(F.col("_n") / block_size), F.lit(1)).cast("int")
-    return sized.withColumn("_blocks", blocks).withColumn("_block", F.pmod(F.xxhash64("author"), F.col("_blocks")).cast("int"))
-
-
 def collaboration_edges(contributions: DataFrame, block_size: int = 1000) -> DataFrame:
     """Ordered author pairs sharing files, weighted by the number of shared files, both directions."""
-    blocks = _in_blocks(contributions, block_size)
-    every = F.explode(F.sequence(F.lit(0), F.col("_blocks") - 1))
-    left = blocks.select(F.col("author").alias("author_x"), "repo_id", "dst_file", F.col("_block").alias("_bx"), every.alias("_by"))
-    right = blocks.select(F.col("author").alias("author_y"), "repo_id", "dst_file", every.alias("_bx"), F.col("_block").alias("_by"))
-    half = (
-        left.join(right, on=["repo_id", "dst_file", "_bx", "_by"])
-        .where(F.col("author_x") < F.col("author_y"))
-        .groupBy("author_x", "author_y")
-        .agg(F.count(F.lit(1)).alias("weight"))
-    )
+    pairs = pairs_within(contributions, ["repo_id", "dst_file"], "author", ("author_x", "author_y"), block_size)
+    half = pairs.groupBy("author_x", "author_y").agg(F.count(F.lit(1)).alias("weight"))
     mirrored = half.select(
         F.explode(
             F.array(

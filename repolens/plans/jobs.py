@@ -13,7 +13,7 @@ import datetime as _dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from repolens.operators import authors, team
+from repolens.operators import authors, branches, people, team
 from repolens.operators.scope import distinct_commits
 from repolens.plans import store as st
 from repolens.plans import versions
@@ -159,6 +159,39 @@ def export_registry_csv(spark: SparkSession, root: str, run_date: _dt.date | Non
     return read_csv_as_text(spark, path, ["id", "repo", "path"])
 
 
+def _written(spark: SparkSession, path: str, rows: DataFrame) -> DataFrame:
+    rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
+def plan_source_loads(spark: SparkSession, root: str, host: str = "forge.example", folder: str | None = None) -> DataFrame:
+    """Turn all load requests into a plan; writes ``loads`` and ``refused``, the requests with an error, under ``folder``."""
+    from repolens.sources.requests import plan_source_loads as plan
+
+    folder = folder or run_folder(spark, "plan_source_loads")
+    planned = plan(*[read_table(spark, root, name) for name in ("source_manifest", "repo_listings", "repo_path")], host)
+    parts = [_written(spark, f"{folder}/{name}", planned.where(which)) for name, which in (("loads", "error is null"), ("refused", "error is not null"))]
+    return parts[0].union(parts[1])
+
+
+def unify_authors(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
+    """The author list by person; writes ``author_names``, which maps every name to its person, under ``folder``."""
+    groups = people.name_groups(read_table(spark, root, "git_commit_history"), read_table(spark, root, "patch_records"))
+    return people.people(_written(spark, (folder or run_folder(spark, "unify_authors")) + "/author_names", groups))
+
+
+def review_turnaround(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
+    """Days from each side-branch commit to its merge; writes the median of each repository as ``median_days`` under ``folder``.
+
+    The median is that of ``approx_percentile`` with an accuracy of 10,000, which keeps memory bounded.
+    """
+    folder = folder or run_folder(spark, "review_turnaround")
+    delays = branches.merge_delays(read_table(spark, root, "branch_history"), read_table(spark, root, "repo_heads"))
+    delays = _written(spark, f"{folder}/merge_delays", delays)
+    delays.groupBy("repo_id").agg(F.approx_percentile("days", 0.5, 10_000).alias("median_days")).write.parquet(f"{folder}/median_days")
+    return delays
+
+
 def recommend_team(spark: SparkSession, root: str) -> DataFrame:
     """Answer every project request; write the teams and the rejected requests."""
     features = team.team_features(read_table(spark, root, "git_commit_history"), read_table(spark, root, "git_diff"))

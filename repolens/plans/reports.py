@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from repolens.operators import approx, graph, languages, learned, periods, productivity, quality, repos, scope, team
+from repolens.operators import approx, branches, coupling, graph, languages, learned, lineage, periods, productivity, quality, repos, scope, team
 from repolens.operators import authors as author_reports
 from repolens.operators import timeseries
 from repolens.sources.manifest import validate_sources as _validate
@@ -305,6 +305,30 @@ def collaboration_centrality(spark: SparkSession, root: str) -> DataFrame:
     return graph.collaboration_centrality(collaboration_edges(spark, root).checkpoint())
 
 
+# Files and branches
+
+
+def co_changed_files(spark: SparkSession, root: str) -> DataFrame:
+    return coupling.co_changed_files(_changes(spark, root))
+
+
+def copied_fragments(spark: SparkSession, root: str) -> DataFrame:
+    return coupling.copied_fragments(_changes(spark, root))
+
+
+def suggest_reviewers(spark: SparkSession, root: str) -> DataFrame:
+    records, registry = read_table(spark, root, "patch_records"), read_table(spark, root, "repo_path")
+    return coupling.suggest_reviewers(records, registry, _commits(spark, root), _changes(spark, root))
+
+
+def file_lineage(spark: SparkSession, root: str) -> DataFrame:
+    return lineage.file_lineage(_commits(spark, root), _changes(spark, root))
+
+
+def unmerged_branches(spark: SparkSession, root: str) -> DataFrame:
+    return branches.unmerged_branches(read_table(spark, root, "branch_history"), read_table(spark, root, "repo_heads"))
+
+
 # Data quality
 
 

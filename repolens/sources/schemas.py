@@ -74,6 +74,8 @@ PROJECT_REQUESTS = _struct(
     ("requested_at", TimestampType()),
 )
 
+REPO_HEADS = _struct(("repo_id", LongType()), ("branch", StringType()), ("commit", StringType()))
+
 TABLES: dict[str, StructType] = {
     "repo_path": REPO_PATH,
     "git_commit_history": COMMITS,
@@ -83,6 +85,8 @@ TABLES: dict[str, StructType] = {
     "repo_listings": REPO_LISTINGS,
     "source_manifest": SOURCE_MANIFEST,
     "project_requests": PROJECT_REQUESTS,
+    "branch_history": COMMITS,
+    "repo_heads": REPO_HEADS,
 }
 
 COMMIT_COLUMNS = [f.name for f in COMMITS.fields]

@@ -35,7 +35,7 @@ def test_exact_duplicates_ignore_white_space_and_keep_the_longest(spark):
     assert {i: (r.keep_id, r.group_size, r.kept) for i, r in found.items()} == {
         5: (1, 5, False), 3: (1, 5, False), 4: (1, 5, False), 1: (1, 5, True), None: (1, 5, False),
         9: (8, 2, False), 8: (8, 2, True), 7: (7, 1, True),
-    }
+    }
     assert found[4].text_sha256 == hashlib.sha256(b"ab").hexdigest()
 
 

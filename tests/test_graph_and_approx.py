@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from repolens.functions.blocks import in_blocks
 from repolens.operators import approx, graph
 from repolens.plans import reports
 
@@ -170,7 +171,7 @@ def test_a_chain_of_over_a_thousand_authors_is_one_component(spark):
 def test_pairs_of_a_popular_file_are_spread_over_blocks(spark):
     rows = [(f"a{i:03d}", 1, "popular") for i in range(90)] + [("a000", 1, "own"), ("a001", 1, "own")]
     touched = spark.createDataFrame(rows, "author string, repo_id long, dst_file string")
-    blocks = graph._in_blocks(touched, 10).where("dst_file = 'popular'")
+    blocks = in_blocks(touched, ["repo_id", "dst_file"], "author", 10).where("dst_file = 'popular'")
     assert blocks.groupBy("_block").count().count() == 9
     edges = {(r["author_x"], r["author_y"]): r["weight"] for r in graph.collaboration_edges(touched, block_size=10).collect()}
     assert len(edges) == 90 * 89 and edges["a000", "a001"] == edges["a001", "a000"] == 2 and edges["a005", "a001"] == 1

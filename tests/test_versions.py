@@ -41,7 +41,7 @@ OVERVIEW = [
 AUTHORS = [
     ("ann", 4, "01.01.2024 09:00", "01.02.2024 10:00"), ("bob", 1, "03.01.2024 10:00", "03.01.2024 10:00"),
     ("cy", 1, "08.01.2024 12:00", "08.01.2024 12:00"), ("dee", 1, "02.02.2024 10:00", "02.02.2024 10:00"),
-]
+]
 
 
 @pytest.fixture(scope="module")
