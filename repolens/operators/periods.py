@@ -18,7 +18,7 @@ from repolens.operators.authors import author_totals
 from repolens.operators.scope import COMMIT_KEY, authored, dated, distinct_changes, distinct_commits, real_file, scope_commits, touched_files
 
 
-def _commit_lines(changes: DataFrame, line_counts: str) -> DataFrame:
+def commit_lines(changes: DataFrame, line_counts: str) -> DataFrame:
     """Added and deleted lines per commit, each hunk counting once or each stored side row."""
     if line_counts == "per_hunk":
         counted = changes.groupBy(*COMMIT_KEY, "hunk_no").agg(F.max("count_add").alias("count_add"), F.max("count_del").alias("count_del"))
@@ -47,7 +47,7 @@ def repository_report(
     own = changes.join(chosen.select(*COMMIT_KEY), COMMIT_KEY, "left_semi")
     first = own.groupBy(*COMMIT_KEY).agg(F.min(F.struct("hunk_no", "dst_file")).alias("first"))
     first = first.select(*COMMIT_KEY, label(extension(F.col("first.dst_file")), "d").alias("kind"))
-    work = chosen.join(first, COMMIT_KEY, "left").join(_commit_lines(own, line_counts), COMMIT_KEY, "left")
+    work = chosen.join(first, COMMIT_KEY, "left").join(commit_lines(own, line_counts), COMMIT_KEY, "left")
     totals = work.groupBy("repo_id", "author").agg(
         F.count(F.lit(1)).alias("commits"),
         F.count_distinct("day").alias("active_days"),

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from repolens.operators.scope import dated, distinct_commits
+from repolens.operators.scope import authored, dated, distinct_commits
 
 
 def daily_commits(commits: DataFrame, by: list[str] | None = None) -> DataFrame:
@@ -43,3 +43,21 @@ def moving_averages(daily: DataFrame, by: list[str] | None = None, windows: tupl
             F.when(F.count(F.lit(1)).over(frame) == k, F.avg("commit_count").over(frame)),
         )
     return out
+
+
+def contributor_retention(commits: DataFrame) -> DataFrame:
+    """How many of the authors who started in a quarter still commit in each later quarter.
+
+    An author starts with their earliest commit in any repository. Each cohort has
+    a row for every quarter from its own to the latest, quarters without activity included.
+    """
+    quarter = (4 * F.year("day") + F.quarter("day")).alias("quarter")
+    active = authored(dated(distinct_commits(commits))).select("author", quarter).distinct()
+    started = active.groupBy("author").agg(F.min("quarter").alias("start"))
+    cohorts = started.groupBy("start").agg(F.count(F.lit(1)).alias("cohort_size"))
+    latest = active.agg(F.max("quarter")).scalar()
+    every = cohorts.select("start", "cohort_size", F.explode(F.sequence(F.lit(0), latest - F.col("start"))).alias("quarters_later"))
+    seen = active.join(started, "author").groupBy("start", (F.col("quarter") - F.col("start")).alias("quarters_later")).agg(F.count(F.lit(1)).alias("active"))
+    filled = every.join(seen, ["start", "quarters_later"], "left").withColumn("active", F.coalesce("active", F.lit(0)).cast("long"))
+    first_day = F.make_date(F.floor((F.col("start") - 1) / 4).cast("int"), (3 * ((F.col("start") - 1) % 4) + 1).cast("int"), F.lit(1))
+    return filled.select(first_day.alias("cohort"), "quarters_later", "cohort_size", "active", (F.col("active") / F.col("cohort_size")).alias("share"))

@@ -501,6 +501,49 @@ t AS (SELECT language, year, count(DISTINCT (repo_id, "commit")) AS commits, cou
       FROM h GROUP BY ALL)
 SELECT *, lines / nullif(sum(lines) OVER (PARTITION BY year), 0) AS share FROM t"""
 
+CONTRIBUTOR_RETENTION_SQL = _with(_C, _CD).rstrip() + """,
+a AS (SELECT DISTINCT author, date_trunc('quarter', day)::DATE AS quarter FROM cd WHERE author IS NOT NULL),
+s AS (SELECT author, min(quarter) AS cohort FROM a GROUP BY author),
+k AS (SELECT cohort, count(*) AS cohort_size FROM s GROUP BY cohort),
+q AS (SELECT cohort, cohort_size, unnest(generate_series(0, date_diff('quarter', cohort, (SELECT max(quarter) FROM a)))) AS later FROM k),
+n AS (SELECT cohort, date_diff('quarter', cohort, quarter) AS later, count(*) AS active FROM a JOIN s USING (author) GROUP BY ALL)
+SELECT cohort, later AS quarters_later, cohort_size, coalesce(active, 0) AS active, coalesce(active, 0) / cohort_size AS share
+FROM q LEFT JOIN n USING (cohort, later)"""
+
+ISSUE_EFFORT_SQL = _with(_C, _CD).rstrip() + f""",
+i AS (SELECT DISTINCT repo_id, "commit", author, TRY_CAST(substr(date, 1, 10) AS DATE) AS day,
+             unnest(regexp_extract_all(message, '#([0-9]+)', 1)) AS issue FROM c),
+x AS (SELECT i.issue, g.* FROM i JOIN git_diff g ON g.repo_id = i.repo_id AND g."commit" = i."commit"),
+h AS (SELECT repo_id, issue, "commit", hunk_no, max(count_add) AS a, max(count_del) AS d FROM x GROUP BY ALL),
+l AS (SELECT repo_id, issue, sum(a) AS a, sum(d) AS d FROM h GROUP BY ALL),
+f AS (SELECT repo_id, issue, count(DISTINCT dst_file) AS n FROM x WHERE {_REAL} GROUP BY ALL),
+t AS (SELECT repo_id, issue, count(*) AS commits, count(DISTINCT author) AS authors, min(day) AS first_day, max(day) AS last_day FROM i GROUP BY ALL)
+SELECT t.*, coalesce(a, 0) AS lines_added, coalesce(d, 0) AS lines_deleted, coalesce(n, 0) AS files
+FROM t LEFT JOIN l USING (repo_id, issue) LEFT JOIN f USING (repo_id, issue)"""
+
+CODE_OWNERS_SQL = _with(_C).rstrip() + f""",
+p AS (SELECT DISTINCT g.repo_id, g."commit", author, string_split(dst_file, '/') AS parts FROM c
+      JOIN git_diff g ON g.repo_id = c.repo_id AND g."commit" = c."commit" WHERE author IS NOT NULL AND {_REAL}),
+d AS (SELECT *, unnest(range(len(parts))) AS n FROM p),
+t AS (SELECT DISTINCT repo_id, "commit", author, array_to_string(parts[1:n], '/') AS directory FROM d),
+a AS (SELECT repo_id, directory, author, count(*) AS n FROM t GROUP BY ALL)
+SELECT repo_id, directory, first(author ORDER BY n DESC, author) AS owner, max(n) AS owner_commits, sum(n) AS commits, count(*) AS authors
+FROM a GROUP BY ALL"""
+
+_TOUCHED = f't AS (SELECT DISTINCT repo_id, "commit", dst_file FROM git_diff WHERE {_REAL})'
+
+CO_CHANGED_FILES_SQL = _with(_TOUCHED).rstrip() + """,
+n AS (SELECT repo_id, dst_file, count(*) AS n FROM t GROUP BY ALL),
+p AS (SELECT a.repo_id, a.dst_file AS file_a, b.dst_file AS file_b, count(*) AS together
+      FROM t a JOIN t b ON a.repo_id = b.repo_id AND a."commit" = b."commit" AND a.dst_file < b.dst_file GROUP BY ALL)
+SELECT p.*, a.n AS commits_a, b.n AS commits_b, together / (a.n + b.n - together) AS strength
+FROM p JOIN n a ON a.repo_id = p.repo_id AND a.dst_file = file_a JOIN n b ON b.repo_id = p.repo_id AND b.dst_file = file_b"""
+
+COPIED_FRAGMENTS_SQL = """
+SELECT src, list_sort(list_distinct(list(repo_id))) AS repo_ids, count(DISTINCT "commit") AS commits
+FROM git_diff WHERE is_add AND length(src) >= 100 GROUP BY src
+HAVING count(DISTINCT repo_id) > 1 AND count(DISTINCT "commit") > 1"""
+
 
 REPORT_SQL: dict[str, str] = {
     name[: -len("_SQL")].lower(): value

@@ -13,7 +13,7 @@ import datetime as _dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from repolens.operators import authors, branches, people, team
+from repolens.operators import authors, branches, ownership, people, team
 from repolens.operators.scope import distinct_commits
 from repolens.plans import store as st
 from repolens.plans import versions
@@ -180,6 +180,22 @@ def unify_authors(spark: SparkSession, root: str, folder: str | None = None) ->
     return people.people(_written(spark, (folder or run_folder(spark, "unify_authors")) + "/author_names", groups))
 
 
+def code_owners(
+    spark: SparkSession, root: str, folder: str | None = None,
+    start: _dt.date | str | None = None, end: _dt.date | str | None = None, authors: tuple[str, ...] | None = None,
+) -> DataFrame:
+    """The owner of every directory; writes one owners file for each repository under ``folder``.
+
+    A file lists directories in order, each followed by a tab and its owner.
+    """
+    folder = folder or run_folder(spark, "code_owners")
+    owners = ownership.code_owners(read_table(spark, root, "git_commit_history"), read_table(spark, root, "git_diff"), start, end, authors)
+    owners = _written(spark, f"{folder}/owners", owners)
+    lines = owners.repartition("repo_id").sortWithinPartitions("repo_id", "directory")
+    lines.select("repo_id", F.concat(F.lit("/"), "directory", F.lit("\t"), "owner").alias("line")).write.partitionBy("repo_id").text(f"{folder}/files")
+    return owners
+
+
 def review_turnaround(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
     """Days from each side-branch commit to its merge; writes the median of each repository as ``median_days`` under ``folder``.
 

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from repolens.operators import approx, branches, coupling, graph, languages, learned, lineage, periods, productivity, quality, repos, scope, team
+from repolens.operators import approx, branches, coupling, graph, languages, learned, lineage, ownership, periods, productivity, quality, repos, scope, team
 from repolens.operators import authors as author_reports
 from repolens.operators import timeseries
 from repolens.sources.manifest import validate_sources as _validate
@@ -212,6 +212,10 @@ def repo_moving_averages(spark: SparkSession, root: str) -> DataFrame:
     return timeseries.moving_averages(daily_commits_by_repo(spark, root), ["repo_id"])
 
 
+def contributor_retention(spark: SparkSession, root: str) -> DataFrame:
+    return timeseries.contributor_retention(_commits(spark, root))
+
+
 # Productivity, languages, teams
 
 
@@ -321,6 +325,10 @@ def suggest_reviewers(spark: SparkSession, root: str) -> DataFrame:
     return coupling.suggest_reviewers(records, registry, _commits(spark, root), _changes(spark, root))
 
 
+def issue_effort(spark: SparkSession, root: str) -> DataFrame:
+    return ownership.issue_effort(_commits(spark, root), _changes(spark, root))
+
+
 def file_lineage(spark: SparkSession, root: str) -> DataFrame:
     return lineage.file_lineage(_commits(spark, root), _changes(spark, root))
 
