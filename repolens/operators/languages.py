@@ -12,19 +12,18 @@ from pyspark.sql import functions as F
 
 from repolens.functions.scaling import scale_within
 from repolens.functions.taxonomy import extension, label, project_languages
-from repolens.operators.scope import authored, distinct_commits, matched_changes
+from repolens.operators.scope import COMMIT_KEY, authored, counted_lines, distinct_commits
 
 
-def language_usage(commits: DataFrame, changes: DataFrame, taxonomy: str = "b") -> DataFrame:
-    """Per author and language: distinct commit hashes and added plus deleted lines.
+def language_usage(commits: DataFrame, changes: DataFrame, taxonomy: str = "b", line_counts: str = "per_side") -> DataFrame:
+    """Per author and language: distinct commit hashes and added plus deleted lines, per stored side row or per hunk.
 
     Under taxonomy ``b`` unlabelled paths (``/dev/null`` included) are
     dropped; under ``a`` they count as ``Other``.
     """
-    dc = authored(distinct_commits(commits))
-    ch = matched_changes(changes, dc, ["dst_file", "count_add", "count_del"])
-    labelled = ch.withColumn("language", label(extension("dst_file"), taxonomy)).where(F.col("language").isNotNull())
-    return labelled.groupBy("author", "language").agg(
+    known = authored(distinct_commits(commits)).select(*COMMIT_KEY, "author")
+    labelled = changes.withColumn("language", label(extension("dst_file"), taxonomy)).where(F.col("language").isNotNull())
+    return counted_lines(labelled, line_counts, ["language"]).join(known, COMMIT_KEY).groupBy("author", "language").agg(
         F.count_distinct("commit").alias("commits"),
         F.sum(F.col("count_add") + F.col("count_del")).cast("bigint").alias("lines"),
     )

@@ -15,18 +15,12 @@ from pyspark.sql import functions as F
 from repolens.functions.dates import local_hour
 from repolens.functions.taxonomy import extension, label
 from repolens.operators.authors import author_totals
-from repolens.operators.scope import COMMIT_KEY, authored, dated, distinct_changes, distinct_commits, real_file, scope_commits, touched_files
+from repolens.operators.scope import COMMIT_KEY, authored, counted_lines, dated, distinct_commits, real_file, scope_commits, touched_files
 
 
 def commit_lines(changes: DataFrame, line_counts: str) -> DataFrame:
     """Added and deleted lines per commit, each hunk counting once or each stored side row."""
-    if line_counts == "per_hunk":
-        counted = changes.groupBy(*COMMIT_KEY, "hunk_no").agg(F.max("count_add").alias("count_add"), F.max("count_del").alias("count_del"))
-    elif line_counts == "per_side":
-        counted = distinct_changes(changes, [*COMMIT_KEY, "count_add", "count_del"])
-    else:
-        raise ValueError(f"line_counts must be per_hunk or per_side, not {line_counts!r}")
-    return counted.groupBy(*COMMIT_KEY).agg(F.sum("count_add").alias("added"), F.sum("count_del").alias("deleted"))
+    return counted_lines(changes, line_counts).groupBy(*COMMIT_KEY).agg(F.sum("count_add").alias("added"), F.sum("count_del").alias("deleted"))
 
 
 def repository_report(

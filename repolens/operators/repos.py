@@ -10,6 +10,7 @@ from repolens.functions.taxonomy import extension, label
 from repolens.operators.scope import (
     COMMIT_KEY,
     authored,
+    counted_lines,
     dated,
     distinct_commits,
     matched_changes,
@@ -32,9 +33,10 @@ def top_authors(commits: DataFrame, k: int = 10) -> DataFrame:
     )
 
 
-def change_totals(commits: DataFrame, changes: DataFrame) -> DataFrame:
-    """Added and deleted lines per repository and author; every stored side row counts."""
-    ch = matched_changes(changes, authored(distinct_commits(commits)), ["count_add", "count_del"])
+def change_totals(commits: DataFrame, changes: DataFrame, line_counts: str = "per_side") -> DataFrame:
+    """Added and deleted lines per repository and author, counted per stored side row or per hunk."""
+    known = authored(distinct_commits(commits)).select(*COMMIT_KEY, "author")
+    ch = counted_lines(changes, line_counts).join(known, COMMIT_KEY)
     return ch.groupBy("repo_id", "author").agg(
         F.sum("count_add").cast("bigint").alias("lines_added"), F.sum("count_del").cast("bigint").alias("lines_deleted")
     )

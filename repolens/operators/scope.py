@@ -71,6 +71,19 @@ def distinct_changes(changes: DataFrame, keep: Iterable[str] | None = None) -> D
     )
 
 
+def counted_lines(changes: DataFrame, line_counts: str = "per_side", by: Iterable[str] = ()) -> DataFrame:
+    """Changes whose ``count_add`` and ``count_del`` can be summed, with their commit's key and the columns ``by``.
+
+    ``per_side`` counts every stored side row, so a hunk that adds and deletes
+    counts twice; ``per_hunk`` counts each hunk once and never reads the side text.
+    """
+    if line_counts == "per_hunk":
+        return changes.groupBy(*COMMIT_KEY, *by, "hunk_no").agg(F.max("count_add").alias("count_add"), F.max("count_del").alias("count_del"))
+    if line_counts == "per_side":
+        return distinct_changes(changes, [*COMMIT_KEY, *by, "count_add", "count_del"])
+    raise ValueError(f"line_counts must be 'per_side' or 'per_hunk', not {line_counts!r}")
+
+
 def matched_changes(
     changes: DataFrame,
     commits: DataFrame,

@@ -53,7 +53,7 @@ def team_features(
 ) -> DataFrame:
     """Productivity, languages and regularity joined per author, with the three scores."""
     prod = developer_productivity(commits, changes, line_counts)
-    langs = author_languages(language_scores(language_usage(commits, changes), "fullstack"))
+    langs = author_languages(language_scores(language_usage(commits, changes, line_counts=line_counts), "fullstack"))
     # Regularity (active days over the active period) is productivity's activity frequency.
     joined = prod.withColumn("regularity", F.col("activity_frequency")).join(
         langs.select("author", "primary_language", "languages"), "author", "left"

@@ -131,8 +131,8 @@ def top_authors_per_repo(spark: SparkSession, root: str, k: int = 10) -> DataFra
     return repos.top_authors(_commits(spark, root), k)
 
 
-def change_totals(spark: SparkSession, root: str) -> DataFrame:
-    return repos.change_totals(_commits(spark, root), _changes(spark, root))
+def change_totals(spark: SparkSession, root: str, line_counts: str = "per_side") -> DataFrame:
+    return repos.change_totals(_commits(spark, root), _changes(spark, root), line_counts)
 
 
 def contribution_by_category(spark: SparkSession, root: str) -> DataFrame:
@@ -239,8 +239,8 @@ def scale_author_metrics(spark: SparkSession, root: str) -> DataFrame:
     return productivity.scale_author_metrics(_commits(spark, root), _changes(spark, root))
 
 
-def language_usage(spark: SparkSession, root: str) -> DataFrame:
-    return languages.language_usage(_commits(spark, root), _changes(spark, root))
+def language_usage(spark: SparkSession, root: str, line_counts: str = "per_side") -> DataFrame:
+    return languages.language_usage(_commits(spark, root), _changes(spark, root), line_counts=line_counts)
 
 
 def language_scores(spark: SparkSession, root: str, project_type: str = "backend") -> DataFrame:
@@ -259,8 +259,8 @@ def developer_expertise(spark: SparkSession, root: str) -> DataFrame:
     return languages.developer_expertise(_commits(spark, root), _changes(spark, root))
 
 
-def team_features(spark: SparkSession, root: str) -> DataFrame:
-    return team.team_features(_commits(spark, root), _changes(spark, root)).drop("avg_commit_size")
+def team_features(spark: SparkSession, root: str, line_counts: str = "per_side") -> DataFrame:
+    return team.team_features(_commits(spark, root), _changes(spark, root), line_counts=line_counts).drop("avg_commit_size")
 
 
 def team_features_global(spark: SparkSession, root: str) -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from repolens.operators import authors, graph, languages, productivity, repos, team, timeseries
 from repolens.plans.teams import recommend_teams
+from repolens.sources import schemas
 from tests import history_fixture as hf
 
 
@@ -147,3 +148,25 @@ def test_candidate_lists_match_per_priority_selection(spark, data_dir):
         assert got_all == everyone and got_stack == picks
         n = scored.count()
         assert {r["candidates"] for r in cands if r["priority"] == p and not r["fullstack"]} == {n}
+
+
+def test_lines_count_per_stored_side_row_or_per_hunk(spark):
+    """Commit c2 has one hunk with two side rows, each saying 2 added and 1 deleted."""
+    args = hf.commits(spark), hf.changes(spark)
+    want = {"per_side": (19, 2, 16), "per_hunk": (17, 1, 13)}
+    for line_counts, (added, deleted, python) in want.items():
+        totals = _by(repos.change_totals(*args, line_counts), "author")["ann"]
+        assert (totals["lines_added"], totals["lines_deleted"]) == (added, deleted)
+        usage = {(r["author"], r["language"]): r["lines"] for r in languages.language_usage(*args, line_counts=line_counts).collect()}
+        assert usage["ann", "Python"] == python
+    with pytest.raises(ValueError, match="line_counts"):
+        repos.change_totals(*args, "per_word")
+
+
+def test_team_features_score_languages_by_the_chosen_line_counts(spark):
+    """In Python ann changed 6 lines by side rows but 3 by hunks, and bob 5; in JavaScript ann and cy changed 4 each."""
+    rows = [("c1", 1, "a.py", 1, 2, True), ("c1", 1, "a.py", 1, 2, False), ("c1", 2, "ui.js", 4, 0, True), ("c3", 1, "a.py", 5, 0, True), ("c5", 1, "ui.js", 4, 0, True)]
+    changes = spark.createDataFrame([(c, f, f, 1, d, 1, a, "x", side, "demo", 1, h) for c, h, f, a, d, side in rows], schemas.CHANGES)
+    for line_counts, language in (("per_side", "Python"), ("per_hunk", "JavaScript/TypeScript")):
+        features = _by(team.team_features(hf.commits(spark), changes, line_counts=line_counts), "author")
+        assert features["ann"]["primary_language"] == language

@@ -23,12 +23,13 @@ def test_no_python_and_no_cartesian_product(spark, data_dir, name):
         assert bad not in plan, f"{name} plans {bad}"
 
 
-@pytest.mark.parametrize("name", ["language_share", "files_per_repo", "file_contributions"])
+@pytest.mark.parametrize("name", ["language_share", "files_per_repo", "file_contributions", "contribution_by_category", "developer_productivity_per_hunk"])
 def test_reports_on_paths_do_not_read_the_side_text(spark, data_dir, name):
     spark.conf.set("spark.sql.maxMetadataStringLength", "5000")
     plan = _plan(getattr(reports, name)(spark, f"{data_dir}/sf0.001"))
     scans = [line for line in plan.splitlines() if "FileScan" in line and "git_diff" in line]
-    assert scans and all("dst_file:" in s and "src:" not in s.split("ReadSchema")[-1] for s in scans)
+    read = [s.split("ReadSchema")[-1] for s in scans]
+    assert any("dst_file:" in s for s in read) and not any("src:" in s for s in read)
 
 
 def test_scope_filters_reach_the_scan(spark, data_dir):
