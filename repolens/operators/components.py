@@ -4,7 +4,8 @@ Every round relinks larger neighbours to the smallest node around them (large
 star), then smaller ones likewise (small star). Components turn into stars around
 their smallest node after a number of rounds that grows with the logarithm of
 the graph's size, whatever its diameter. A node's neighbours are only aggregated
-and joined, never gathered, so a node with very many links is no problem.
+and joined, never gathered. The few nodes with very many links are broadcast, so
+that the links of one node are not joined in one task.
 """
 
 from __future__ import annotations
@@ -15,6 +16,18 @@ from pyspark.sql import functions as F
 from repolens.plans.workspace import RoundTables
 
 
+HOT_SHARE = 2000  # a node is hot if it has more than this part of all links, so there are 2 * HOT_SHARE hot nodes at most
+
+
+def _with_smallest(links: DataFrame, n: int) -> DataFrame:
+    """``links`` (u, v), of which there are about ``n``, with ``m``, the smallest ``v`` of each ``u``."""
+    hot = F.col("n") > max(n // HOT_SHARE, 100)
+    least = links.groupBy("u").agg(F.min("v").alias("m"), F.count("*").alias("n"))
+    marked = links.join(F.broadcast(least.where(hot).select("u", "m")), "u", "left")
+    rest = marked.where("m is null").drop("m").join(least.where(~hot).select("u", "m"), "u")
+    return marked.where("m is not null").unionByName(rest)
+
+
 def connected_components(pairs: DataFrame) -> DataFrame:
     """``node`` and ``component`` (its smallest member) for every node of a two-column frame of links.
 
@@ -23,14 +36,12 @@ def connected_components(pairs: DataFrame) -> DataFrame:
     """
     tables = RoundTables(pairs.sparkSession, "components")
     pairs, _ = tables.keep(pairs.toDF("a", "b").where("a is not null and b is not null").distinct(), "pairs")
-    links, path = pairs.select(F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v")).where("u != v"), None
+    links, path, rows = pairs.select(F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v")).where("u != v"), None, pairs.count()
     while True:
         both = links.union(links.select("v", "u"))
-        smallest = both.groupBy("u").agg(F.min("v").alias("m")).select("u", F.least("u", "m").alias("m"))
-        large = both.where("v > u").join(smallest, "u").select(F.col("v").alias("u"), F.col("m").alias("v")).distinct()
-        centre = large.groupBy("u").agg(F.min("v").alias("m"))
+        large = _with_smallest(both, 2 * rows).where("v > u").select(F.col("v").alias("u"), F.least("u", "m").alias("v")).distinct()
         ends = F.explode(F.array("u", "v"))
-        small = large.join(centre, "u").select(ends.alias("u"), F.col("m").alias("v")).where("u != v").distinct()
+        small = _with_smallest(large, rows).select(ends.alias("u"), F.col("m").alias("v")).where("u != v").distinct()
         links, new_path = tables.keep(small, "links")
         tables.release(path)
         path = new_path
