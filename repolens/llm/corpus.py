@@ -16,16 +16,16 @@ def read_corpus(spark: SparkSession, root: str, name: str) -> DataFrame:
 
 
 def numbered(docs: DataFrame, job: str) -> DataFrame:
-    """``docs`` with a stable row number in ``_row``.
+    """``docs``, each packed into the column ``document``, with a stable row number in ``_row``.
 
     Identifiers can be null or repeated, so stages that keep or drop rows
     decide by row number. The rows are written once: numbers given on the fly
     would change when a lost task runs again.
     """
-    rows = docs.drop(ROW).withColumn(ROW, F.monotonically_increasing_id())
+    rows = docs.select(F.struct("*").alias("document"), F.monotonically_increasing_id().alias(ROW))
     return RoundTables(docs.sparkSession, job).keep(rows, "rows")[0]
 
 
 def keep_rows(rows: DataFrame, kept: DataFrame) -> DataFrame:
     """The rows of a numbered table whose number is in ``kept``, with their own columns only."""
-    return rows.join(kept.select(ROW), ROW, "left_semi").drop(ROW)
+    return rows.join(kept.select(ROW), ROW, "left_semi").select("document.*")

@@ -82,7 +82,8 @@ def exact_duplicates(
 def drop_exact_duplicates(docs: DataFrame) -> DataFrame:
     """``docs`` with one document of each group of equal texts, columns unchanged."""
     rows = numbered(docs, "exact-dedup")
-    return keep_rows(rows, exact_duplicates(rows, row_col=ROW).where("kept"))
+    judged = exact_duplicates(rows.select(ROW, "document.doc_id", "document.text"), row_col=ROW)
+    return keep_rows(rows, judged.where("kept"))
 
 
 def corpus_exact_duplicates(spark: SparkSession, root: str) -> DataFrame:

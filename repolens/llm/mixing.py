@@ -67,16 +67,16 @@ def mix_sources(
     for the one document in which the source's target ends. Documents without
     any size take 0. The draw depends on ids and seed only, so reruns agree;
     rows repeated with the same id are drawn in turn. Columns that clash with
-    the added ones are replaced.
+    the added ones are replaced; all others come back as they were.
     """
     tables = RoundTables(docs.sparkSession, "mixing")
     added = ["size", "source_size", "target", "taken"]
-    place = F.xxhash64(F.lit(seed), F.col(id_col).cast("string"))
-    sized = docs.drop(*[c for c in added if c != source_col]).select(
-        "*", size.alias("size"), place.alias("_place"), F.shiftrightunsigned(place, 48).cast("int").alias("_slice")
-    )
+    kept = {c: f"column {i}" for i, c in enumerate(docs.columns) if c not in added or c == source_col}  # no clash with names used here
+    renamed = docs.select(F.col(id_col).alias("_id"), F.col(source_col).alias("_own"), size.alias("size"), *[F.col(c).alias(n) for c, n in kept.items()])
+    place = F.xxhash64(F.lit(seed), F.col("_id").cast("string"))
+    sized = renamed.select("*", place.alias("_place"), F.shiftrightunsigned(place, 48).cast("int").alias("_slice"))
     slices, _ = tables.keep(
-        sized.groupBy(F.col(source_col).alias("_source"), "_slice").agg(F.sum("size").alias("slice_size")), "slices"
+        sized.groupBy(F.col("_own").alias("_source"), "_slice").agg(F.sum("size").alias("slice_size")), "slices"
     )
     sources = slices.groupBy("_source").agg(F.sum("slice_size").alias("size"))
     sources, _ = tables.keep(
@@ -107,9 +107,9 @@ def mix_sources(
         .fillna({"_last": SLICES, "_left": 0}),
         "plan",
     )
-    joined = sized.join(plan, F.col(source_col).eqNullSafe(F.col("_source")), "left")
+    joined = sized.join(plan, F.col("_own").eqNullSafe(F.col("_source")), "left")
     inside = joined.where(F.col("_slice") == F.col("_last"))
-    order = Window.partitionBy("_source").orderBy("_place", F.col(id_col), "size")
+    order = Window.partitionBy("_source").orderBy("_place", "_id", "size")
     drawn = F.greatest(
         F.lit(0), F.least(F.col("size"), F.col("_left") - (F.sum("size").over(order.rowsBetween(Window.unboundedPreceding, 0)) - F.col("size")))
     )
@@ -118,7 +118,7 @@ def mix_sources(
     )
     mixed = outside.unionByName(inside.withColumn("_drawn", drawn))
     taken = (F.col("size") * F.col("_whole") + F.col("_drawn")).cast("long").alias("taken")
-    return mixed.select(*[c for c in docs.columns if c not in added or c == source_col], "size", "source_size", "target", taken)
+    return mixed.select(*[F.col(n).alias(c) for c, n in kept.items()], "size", "source_size", "target", taken)
 
 
 def repeating_weights(docs: DataFrame, pattern: tuple[int, ...] = (5, 2, 1), source_col: str = "source") -> DataFrame:

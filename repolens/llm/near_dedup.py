@@ -26,12 +26,14 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from repolens.functions.blocks import every_block, in_blocks
 from repolens.llm.corpus import ROW, keep_rows, numbered, read_corpus
 from repolens.llm.shingles import HASH_BITS, MAX_DOCS, mix, shingle_sets, text_slices
 from repolens.operators.components import connected_components
 from repolens.plans.workspace import RoundTables
 
 MAX_MATCHES = 6
+BLOCK = 1000  # documents under one shingle that are compared in one go
 
 
 def _index_parts(docs: DataFrame, words: int, buckets: int) -> DataFrame:
@@ -152,9 +154,12 @@ def _document_rows(table: pa.Table, percent: int) -> pa.Table:
 
 
 def _similar(pairs: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
-    """The pairs (``a``, ``b``) whose whole sets reach the threshold."""
-    sets = nodes.select("key", "size", "shared")
-    both = pairs.join(sets.toDF("a", "size_a", "set_a"), "a").join(sets.toDF("b", "size_b", "set_b"), "b")
+    """The pairs (``a``, ``b``) whose prefixes share enough shingles and whose whole sets reach the threshold."""
+    sets = nodes.select("key", "size", F.size("shared").alias("held"), F.slice("shared", 1, F.col("prefix")).alias("head"), "shared")
+    both = pairs
+    for side in "ab":
+        both = both.join(sets.toDF(side, *[f"{c}_{side}" for c in ("size", "held", "head", "set")]), side)
+    both = both.where(_shares_enough(percent))
     common = F.size(F.array_intersect("set_a", "set_b"))
     return both.withColumn("common", common).where(f"100 * common >= {percent} * (size_a + size_b - common)").select("a", "b")
 
@@ -164,14 +169,14 @@ def _can_be_similar(percent: int) -> Column:
     return F.expr(f"{100 + percent} * least(held_a, held_b) >= {percent} * (size_a + size_b)")
 
 
-def _needed_matches(percent: int) -> Column:
-    """How many shingles the prefixes of a similar pair share at least.
+def _shares_enough(percent: int) -> Column:
+    """Whether two prefixes share as many shingles as those of a similar pair do at least.
 
     The sets share ``t`` shingles or more. Either prefix leaves out ``held`` - its
     length, so at least ``t`` minus the larger remainder lie in both.
     """
     t = f"(({percent} * (size_a + size_b) + {99 + percent}) div {100 + percent})"
-    return F.expr(f"{t} - greatest(held_a - size(head_a), held_b - size(head_b))")
+    return F.expr(f"size(array_intersect(head_a, head_b)) >= {t} - greatest(held_a - size(head_a), held_b - size(head_b))")
 
 
 def near_duplicates(
@@ -220,16 +225,18 @@ def near_duplicates(
     divided = placed.groupBy("shingle").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low != high").select("shingle")
     placed, _ = tables.keep(placed.join(divided, "shingle", "left_semi"), "placed")
     columns = ["key", "size", "held", "place", "component"]
-    sides = [placed.select("shingle", *[F.col(c).alias(f"{c}_{s}") for c in columns]) for s in "ab"]
+    dealt = in_blocks(placed, ["shingle"], "key", BLOCK)  # each pair of a common shingle's blocks meets on its own
+    blocks = [F.col("_block").alias("block_a"), every_block().alias("block_b")], [every_block().alias("block_a"), F.col("_block").alias("block_b")]
+    sides = [dealt.select("shingle", *b, *[F.col(c).alias(f"{c}_{s}") for c in columns]) for s, b in zip("ab", blocks, strict=True)]
     # whatever a pair shares comes after its first common shingle, whose places thus bound it;
     # the prefixes themselves are fetched and compared only for the few pairs that this leaves
-    met = sides[0].join(sides[1], "shingle").where("key_a < key_b and component_a != component_b")
+    met = sides[0].join(sides[1], ["shingle", "block_a", "block_b"]).where("key_a < key_b and component_a != component_b")
     met = met.where(F.expr(f"{100 + percent} * least(held_a - place_a, held_b - place_b) >= {percent} * (size_a + size_b)"))
     met = met.select(F.col("key_a").alias("a"), F.col("key_b").alias("b")).distinct()
     untried, _ = tables.keep(met.join(tried.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")), ["a", "b"], "left_anti"), "untried")
     heads = nodes.select("key", "size", F.size("shared").alias("held"), F.slice("shared", 1, F.col("prefix")).alias("head"))
     both = untried.join(heads.toDF("a", "size_a", "held_a", "head_a"), "a").join(heads.toDF("b", "size_b", "held_b", "head_b"), "b")
-    untried = both.where(F.size(F.array_intersect("head_a", "head_b")) >= _needed_matches(percent)).select("a", "b")
+    untried = both.where(_shares_enough(percent)).select("a", "b")
     more, _ = tables.keep(_similar(untried, nodes, percent), "more-links")
 
     component = connected_components(links.union(more)).withColumnRenamed("node", "key")
@@ -244,7 +251,7 @@ def near_duplicates(
 def drop_near_duplicates(docs: DataFrame) -> DataFrame:
     """``docs`` with one document of each group of near duplicates, columns unchanged."""
     rows = numbered(docs, "near-dedup")
-    groups = near_duplicates(rows, id_col=ROW)
+    groups = near_duplicates(rows.select(ROW, "document.text"), id_col=ROW)
     return keep_rows(rows, groups.where(F.col(ROW) == F.col("component_id")))
 
 

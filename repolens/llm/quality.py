@@ -130,18 +130,22 @@ def score_quality(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", te
     return measured.select(F.col("id").alias(id_col), held_out(F.col("id")).alias("held_out"), score.alias("score"))
 
 
-def drop_low_quality(docs: DataFrame, labels: DataFrame, threshold: float = 0.3) -> DataFrame:
-    """``docs`` whose quality score reaches ``threshold``, columns unchanged."""
-    statistics = text_statistics(F.col("text"))
-    marks = labels.select(F.col("doc_id").alias("_id"), F.col("quality").alias("label"))
-    learnt = docs.where(~held_out(F.col("doc_id"))).join(marks, F.col("doc_id") == F.col("_id"))
-    examples = learnt.select("label", *[c.cast("double").alias(n) for n, c in statistics.items()])
-    model = fit_rules(examples, list(statistics))
+def drop_low_quality(docs: DataFrame, labels: DataFrame, threshold: float = 0.3, max_rows: int = 20_000) -> DataFrame:
+    """``docs`` whose quality score reaches ``threshold``, columns unchanged, whatever their names.
+
+    The model learns from about ``max_rows`` labelled documents, drawn by a
+    checksum of their id. Their labels are broadcast, so no text is shuffled.
+    """
+    marks = labels.select(F.col("doc_id").alias("_id"), F.col("quality").alias("label")).where("_id is not null and label is not null")
+    marks = marks.where(~held_out(F.col("_id"))).groupBy("_id").agg(F.max("label").alias("label"))
+    drawn = F.pmod(F.xxhash64("_id"), F.lit(max(marks.count(), 1))) < max_rows
+    own = docs.select(F.col("doc_id").alias("_id"), "text").join(F.broadcast(marks.where(drawn)), "_id")
+    statistics = {name: value.cast("double") for name, value in text_statistics(F.col("text")).items()}
+    model = fit_rules(own.select("label", *[value.alias(name) for name, value in statistics.items()]), list(statistics), max_rows)
     # the generator keeps Spark from working out a statistic anew in every rule that names it
-    measured = F.explode(F.array(F.struct(*[c.cast("double").alias(n) for n, c in statistics.items()])))
-    scored = docs.select("*", measured.alias("_statistics"))
-    score = model.score({n: F.col("_statistics")[n] for n in statistics})
-    return scored.where(score >= threshold).select(*docs.columns)
+    measured = docs.select(F.struct("*").alias("document"), "text").select("document", F.explode(F.array(F.struct(*[value.alias(name) for name, value in statistics.items()]))).alias("statistics"))
+    score = model.score({name: F.col("statistics")[name] for name in statistics})
+    return measured.where(score >= threshold).select("document.*")
 
 
 def document_quality(spark: SparkSession, root: str) -> DataFrame:

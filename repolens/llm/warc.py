@@ -60,7 +60,8 @@ def write_archives(
     """
     html = F.coalesce(F.col(html_col), F.lit(""))
     if place is None:
-        pages, place = numbered(pages, "warc-pages"), F.col(ROW).cast("string")
+        pages = numbered(pages.select(id_col, url_col, html_col), "warc-pages").select("document.*", ROW)
+        place = F.col(ROW).cast("string")
     rows = pages.select(
         place.alias(ROW),
         F.col(id_col).alias("id"),

@@ -8,10 +8,15 @@ import random
 import re
 
 import numpy as np
+from pyspark.sql import functions as F
 
+from repolens.llm import near_dedup
 from repolens.llm.embedding_dedup import near_vectors
 from repolens.llm.exact_dedup import drop_exact_duplicates, exact_duplicates
+from repolens.llm.mixing import mix_corpus, mix_sources, repeating_weights
 from repolens.llm.near_dedup import drop_near_duplicates, near_duplicates
+from repolens.llm.quality import drop_low_quality
+from repolens.operators import components
 
 DOCS = "doc_id long, text string, row long"  # `row` clashes with a name used inside
 
@@ -109,3 +114,34 @@ def test_embedding_links_equal_brute_force(spark):
     vectors = spark.createDataFrame(rows, "vec_id long, embedding array<float>, label int")
     got = {r.vec_id: (r.n_links, r.component_id, r.kept) for r in near_vectors(vectors).collect()}
     assert got == {i: (count[i], want[i], want[i] == i) for i in want}
+
+
+def test_stages_keep_columns_of_any_name(spark):
+    """Columns named like those that the stages use inside come back as they were."""
+    extra = ["label", "_row", "_place", "_id", "_own", "_source", "document", "statistics", "row", "key", "_copy"]
+    rows = [(i, f"word{i} " * 40 + "Some text, with a stop.", "web", *([i] * len(extra))) for i in range(60)]
+    docs = spark.createDataFrame(rows, ["doc_id", "text", "source", *extra])
+    labels = spark.createDataFrame([(i, 1) for i in range(40)] + [(None, 0), (3, None)], "doc_id long, quality int")
+    want = sorted(map(tuple, rows))
+    for stage in (lambda d: drop_low_quality(d, labels), drop_exact_duplicates, drop_near_duplicates):
+        kept = stage(docs)
+        assert kept.columns == docs.columns and sorted(map(tuple, kept.collect())) == want
+    mixed = mix_corpus(docs)
+    assert mixed.columns == docs.columns and {tuple(r)[3:] for r in mixed.collect()} <= {r[3:] for r in want}
+    taken = mix_sources(docs, repeating_weights(docs), F.lit(1))
+    assert taken.columns == [*docs.columns, "size", "source_size", "target", "taken"] and taken.count() == 60
+
+
+def test_almost_similar_pages_of_one_template_keep_their_links(spark, monkeypatch):
+    """Pages share most of their words, but only neighbours enough to be linked; the common shingles are dealt into blocks."""
+    monkeypatch.setattr(near_dedup, "BLOCK", 7)
+    texts = [" ".join([*(f"t{k}" for k in range(60)), *(f"p{i // 2}.{k}" for k in range(25)), f"x{i}"]) for i in range(80)]
+    got = near_duplicates(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), words=4, percent=85).collect()
+    assert {r.doc_id: r.component_id for r in got} == {i: i // 2 * 2 for i in range(80)}
+
+
+def test_components_with_hot_nodes(spark, monkeypatch):
+    monkeypatch.setattr(components, "HOT_SHARE", 3)
+    links = [(0, i) for i in range(1, 400)] + [(i, i + 1) for i in range(1000, 1050)] + [(399, 5000), (5000, 5001), (7, 7), (9000, 9000)]
+    found = {r.node: r.component for r in components.connected_components(spark.createDataFrame(links, "a long, b long")).collect()}
+    assert found == groups({n for link in links for n in link}, links)
