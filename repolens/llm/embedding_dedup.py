@@ -7,7 +7,8 @@ vector lives in one cell of a grid over the block's first coordinates and visits
 every cell within reach. Pairs that pass the block's budget are verified on the
 original vectors in double precision. A pair counts in the first block that it
 passes, so links are counted where they are found and pairs are never written
-out; each task reports a spanning forest of its links instead.
+out; each task reports a spanning forest of its links instead. Equal vectors take
+part once, with their number, so copies never meet pair by pair.
 """
 
 from __future__ import annotations
@@ -80,12 +81,12 @@ def _cells(rows: DataFrame, cosine: float, with_vectors: bool) -> DataFrame:
                         cell = visited[used] @ (np.int64(1) << (np.int64(20) * np.arange(axes.shape[1])))
                         own = (visited[used] == home[used]).all(axis=1)
                         taken = part.take(pa.array(used))
-                        columns = [taken["row"], taken["label"], pa.array(np.full(len(used), size, np.int32)), pa.array(np.full(len(used), number, np.int32)), pa.array(cell), pa.array(own)]
-                        names = ["row", "label", "size", "block", "cell", "home"]
+                        columns = [taken["row"], taken["copies"], taken["label"], pa.array(np.full(len(used), size, np.int32)), pa.array(np.full(len(used), number, np.int32)), pa.array(cell), pa.array(own)]
+                        names = ["row", "copies", "label", "size", "block", "cell", "home"]
                         yield pa.RecordBatch.from_arrays([*columns, *([taken["vector"]] if with_vectors else [])], [*names, *(["vector"] if with_vectors else [])])
 
     kinds = {field.name: field.dataType.simpleString() for field in rows.schema}
-    schema = f"row long, label {kinds['label']}, size int, block int, cell long, home boolean"
+    schema = f"row long, copies long, label {kinds['label']}, size int, block int, cell long, home boolean"
     return rows.mapInArrow(place, schema + (f", vector {kinds['vector']}" if with_vectors else ""))
 
 
@@ -109,7 +110,7 @@ def _links_in_cell(table: pa.Table, cosine: float) -> pa.Table:
     """Links between the vectors that visit a cell and those that live in it, counted for the visitors."""
     table = table.combine_chunks()
     size, number = table["size"][0].as_py(), table["block"][0].as_py()
-    vectors, rows = _matrix(table["vector"].combine_chunks()), table["row"].to_numpy()
+    vectors, rows, copies = _matrix(table["vector"].combine_chunks()), table["row"].to_numpy(), table["copies"].to_numpy()
     turned, budgets, blocks = _rotated(vectors), _budgets(size, cosine), _blocks(size)
     visits, lives = (np.flatnonzero(table[c].to_numpy(zero_copy_only=False)) for c in ("visits", "lives"))
     near = turned[:, blocks[number]].astype(np.float32) / np.float32(UNIT)
@@ -135,7 +136,8 @@ def _links_in_cell(table: pa.Table, cosine: float) -> pa.Table:
     # one vector can be in the table twice, once as a visitor and once as living there
     unique, place = np.unique(rows, return_inverse=True)
     root = _forest(place[a], place[b], len(unique))
-    count = np.bincount(place[a], minlength=len(unique))
+    count = np.zeros(len(unique), np.int64)
+    np.add.at(count, place[a], copies[b])
     told = np.flatnonzero((count > 0) | (root != np.arange(len(unique))))
     return pa.table([unique[told], count[told], unique[root[told]]], ["row", "n", "root"])
 
@@ -152,14 +154,19 @@ def near_vectors(
     are those of different lengths. Repeated rows are vectors of their own.
     """
     tables = RoundTables(vectors.sparkSession, "embedding-dedup")
+    finite = F.forall(vector_col, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
+    fits = F.col(label_col).isNotNull() & finite & F.exists(vector_col, lambda x: x != 0)
+    same = F.when(fits, F.struct(*[F.xxhash64(F.lit(seed), label_col, vector_col).alias(f"part{seed}") for seed in (1, 2)]))
     rows, _ = tables.keep(
         vectors.select(
-            F.monotonically_increasing_id().alias("row"), F.col(id_col).alias("id"), F.col(label_col).alias("label"), F.col(vector_col).alias("vector")
+            F.monotonically_increasing_id().alias("row"), F.col(id_col).alias("id"), F.col(label_col).alias("label"), F.col(vector_col).alias("vector"), same.alias("key")
         ),
         "vectors",
     )
-    finite = F.forall("vector", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
-    usable = rows.where(F.col("label").isNotNull() & finite & F.exists("vector", lambda x: x != 0)).select("row", "label", "vector")
+    usable = rows.where("key is not null")
+    one = [F.min("row").alias("row"), F.count("*").alias("copies"), F.first(F.struct("label", "vector")).alias("own")]
+    nodes, _ = tables.keep(usable.groupBy("key").agg(*one).select("key", "row", "copies", "own.*"), "nodes")
+    usable = nodes.drop("key")
 
     place = ["label", "size", "block", "cell"]
     crowded = _cells(usable, cosine, False).groupBy(*place).agg(F.count("*").alias("n")).where(F.col("n") > CELL_ROWS)
@@ -170,13 +177,15 @@ def near_vectors(
     others = F.sequence(F.lit(0), F.col("parts") - 1)
     meetings = F.transform(others, lambda x: F.struct(own.alias("visitor"), x.alias("resident"), F.lit(True).alias("visits"), (F.col("home") & (x == own)).alias("lives")))
     living = F.transform(F.filter(others, lambda x: F.col("home") & (x != own)), lambda x: F.struct(x.alias("visitor"), own.alias("resident"), F.lit(False).alias("visits"), F.lit(True).alias("lives")))
-    met = visits.withColumn("at", F.explode(F.concat(meetings, living))).select(*place, "row", "vector", "at.*")
+    met = visits.withColumn("at", F.explode(F.concat(meetings, living))).select(*place, "row", "copies", "vector", "at.*")
     found = met.groupBy(*place, "visitor", "resident").applyInArrow(lambda table: _links_in_cell(table, cosine), "row long, n long, root long")
     found, _ = tables.keep(found, "links")
 
     links = found.groupBy("row").agg(F.sum("n").alias("n_links"))
     component = connected_components(found.select("row", "root")).toDF("row", "component")
-    joined = rows.select("row", "id").join(links, "row", "left").join(component, "row", "left").withColumn("component", F.coalesce("component", "row"))
+    linked = nodes.select("key", "row", "copies").join(links, "row", "left").join(component, "row", "left")
+    linked = linked.select("key", F.coalesce("component", "row").alias("component"), (F.coalesce("n_links", F.lit(0)) + F.col("copies") - 1).alias("n_links"))
+    joined = rows.select("row", "id", "key").join(linked, "key", "left").withColumn("component", F.coalesce("component", "row"))
     joined, _ = tables.keep(joined, "joined")
     names = joined.groupBy("component").agg(F.min("id").alias("component_id"))
     return joined.join(names, "component").select(

@@ -10,7 +10,7 @@ import re
 import numpy as np
 from pyspark.sql import functions as F
 
-from repolens.llm import near_dedup
+from repolens.llm import embedding_dedup, near_dedup
 from repolens.llm.embedding_dedup import near_vectors
 from repolens.llm.exact_dedup import drop_exact_duplicates, exact_duplicates
 from repolens.llm.mixing import mix_corpus, mix_sources, repeating_weights
@@ -100,7 +100,7 @@ def test_embedding_links_equal_brute_force(spark):
     for i in range(300):
         vector = centres[i % 6] + draw.normal(size=64) * draw.choice([0.02, 0.25, 0.4])
         rows.append((i, [float(np.float32(x)) for x in vector], i % 2))
-    odd = [None, [], [0.0] * 64, [float("nan")] * 64, [None] * 64, [float("inf")] * 64, [1.0, 2.0, 3.0], [2.0, 4.0, 6.0]]
+    odd = [None, [*rows[0][1], None], [0.0] * 64, [float("nan")] * 64, [None] * 64, [float("inf")] * 64, [1.0, 2.0, 3.0], [2.0, 4.0, 6.0]]
     rows += [(300 + k, v, 0) for k, v in enumerate(odd)] + [(400, rows[0][1], None), (401, rows[0][1], 0)]
     links = [(306, 307)]
     usable = [r for r in rows if r[2] is not None and (r[0] < 300 or r[0] == 401)]
@@ -145,3 +145,19 @@ def test_components_with_hot_nodes(spark, monkeypatch):
     links = [(0, i) for i in range(1, 400)] + [(i, i + 1) for i in range(1000, 1050)] + [(399, 5000), (5000, 5001), (7, 7), (9000, 9000)]
     found = {r.node: r.component for r in components.connected_components(spark.createDataFrame(links, "a long, b long")).collect()}
     assert found == groups({n for link in links for n in link}, links)
+
+
+def test_copies_of_a_vector_meet_as_one(spark, monkeypatch):
+    """A vector repeated 100,000 times is compared once, and each copy is linked with all others."""
+    met = spark.sparkContext.accumulator(0)
+    whole = embedding_dedup._links_in_cell
+
+    def counted(table, cosine):
+        met.add(len(table))
+        return whole(table, cosine)
+
+    monkeypatch.setattr(embedding_dedup, "_links_in_cell", counted)
+    rows = spark.range(100_002).selectExpr("id AS vec_id", "array(if(id = 100000, 1.01F, 1F), if(id = 100001, -5F, 1F)) AS embedding", "1 AS label")
+    found = near_vectors(rows).groupBy("n_links", "component_id").count().collect()
+    assert sorted(map(tuple, found)) == [(0, 100_001, 1), (100_000, 0, 100_001)]
+    assert 0 < met.value < 100
