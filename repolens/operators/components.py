@@ -28,13 +28,14 @@ def _with_smallest(links: DataFrame, n: int) -> DataFrame:
     return marked.where("m is not null").unionByName(rest)
 
 
-def connected_components(pairs: DataFrame) -> DataFrame:
+def connected_components(pairs: DataFrame, tables: RoundTables | None = None) -> DataFrame:
     """``node`` and ``component`` (its smallest member) for every node of a two-column frame of links.
 
     Nodes that are only linked to themselves form components of their own;
-    pairs with a null are ignored.
+    pairs with a null are ignored. The result reads tables that belong to
+    ``tables``, if given, and go when the caller closes it.
     """
-    tables = RoundTables(pairs.sparkSession, "components")
+    tables = tables or RoundTables(pairs.sparkSession, "components")
     pairs, _ = tables.keep(pairs.toDF("a", "b").where("a is not null and b is not null").distinct(), "pairs")
     links, path, rows = pairs.select(F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v")).where("u != v"), None, pairs.count()
     while True:

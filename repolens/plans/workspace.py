@@ -87,3 +87,8 @@ class RoundTables:
         where, fs = hadoop_path(self.spark, path)
         fs.delete(where, True)
         self._mine.discard(path)
+
+    def close(self) -> None:
+        """Remove all tables that this object wrote and still has, once nothing reads them any more."""
+        for path in list(self._mine):
+            self.release(path)
