@@ -155,10 +155,11 @@ def _document_rows(table: pa.Table, percent: int) -> pa.Table:
 
 def _similar(pairs: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
     """The pairs (``a``, ``b``) whose prefixes share enough shingles and whose whole sets reach the threshold."""
-    sets = nodes.select("key", "size", F.size("shared").alias("held"), F.slice("shared", 1, F.col("prefix")).alias("head"), "shared")
     both = pairs
     for side in "ab":
-        both = both.join(sets.toDF(side, *[f"{c}_{side}" for c in ("size", "held", "head", "set")]), side)
+        both = both.join(nodes.select("key", "size", "shared", "prefix").toDF(side, *[f"{c}_{side}" for c in ("size", "set", "prefix")]), side)
+    for side in "ab":
+        both = both.withColumns({f"held_{side}": F.size(f"set_{side}"), f"head_{side}": F.slice(f"set_{side}", 1, F.col(f"prefix_{side}"))})
     both = both.where(_shares_enough(percent))
     common = F.size(F.array_intersect("set_a", "set_b"))
     return both.withColumn("common", common).where(f"100 * common >= {percent} * (size_a + size_b - common)").select("a", "b")
@@ -193,7 +194,7 @@ def near_duplicates(
     table does.
     """
     spark = docs.sparkSession
-    tables = RoundTables(spark, "near-dedup")
+    tables, steps = RoundTables(spark, "near-dedup"), RoundTables(spark, "near-dedup-steps")
     buckets = 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     kind = rows.schema["id"].dataType.simpleString()
@@ -209,21 +210,22 @@ def near_duplicates(
     )
 
     racing = documents.where("shared is not null")
-    nodes, _ = tables.keep(racing.groupBy("key").agg(F.first(F.struct("size", "shared", "prefix")).alias("set")).select("key", "set.*"), "nodes")
+    nodes, _ = steps.keep(racing.groupBy("key").agg(F.first(F.struct("size", "shared", "prefix")).alias("set")).select("key", "set.*"), "nodes")
     postings = nodes.select("key", "size", F.size("shared").alias("held"), F.posexplode(F.slice("shared", 1, F.col("prefix"))).alias("place", "shingle"))
-    postings, _ = tables.keep(postings, "postings")
+    postings, postings_path = steps.keep(postings, "postings")
 
     first = postings.groupBy("shingle").agg(F.min(F.struct(F.col("size") - F.col("held"), "key", "size", "held")).alias("hub"), F.count("*").alias("n"))
     hubs = first.where("n > 1").select("shingle", F.col("hub.key").alias("a"), F.col("hub.size").alias("size_a"), F.col("hub.held").alias("held_a"))
     other = postings.select("shingle", F.col("key").alias("b"), F.col("size").alias("size_b"), F.col("held").alias("held_b"))
-    tried, _ = tables.keep(hubs.join(other, "shingle").where("a != b").where(_can_be_similar(percent)).select("a", "b").distinct(), "tried")
-    links, _ = tables.keep(_similar(tried, nodes, percent), "links")
+    tried, _ = steps.keep(hubs.join(other, "shingle").where("a != b").where(_can_be_similar(percent)).select("a", "b").distinct(), "tried")
+    links, _ = steps.keep(_similar(tried, nodes, percent), "links")
 
     # documents under one shingle that are not linked yet are compared pair by pair
-    linked = connected_components(links).withColumnRenamed("node", "key")
+    linked = connected_components(links, steps).withColumnRenamed("node", "key")
     placed = postings.join(linked, "key", "left").withColumn("component", F.coalesce("component", "key"))
     divided = placed.groupBy("shingle").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low != high").select("shingle")
-    placed, _ = tables.keep(placed.join(divided, "shingle", "left_semi"), "placed")
+    placed, placed_path = steps.keep(placed.join(divided, "shingle", "left_semi"), "placed")
+    steps.release(postings_path)
     columns = ["key", "size", "held", "place", "component"]
     dealt = in_blocks(placed, ["shingle"], "key", BLOCK)  # each pair of a common shingle's blocks meets on its own
     blocks = [F.col("_block").alias("block_a"), every_block().alias("block_b")], [every_block().alias("block_a"), F.col("_block").alias("block_b")]
@@ -233,15 +235,17 @@ def near_duplicates(
     met = sides[0].join(sides[1], ["shingle", "block_a", "block_b"]).where("key_a < key_b and component_a != component_b")
     met = met.where(F.expr(f"{100 + percent} * least(held_a - place_a, held_b - place_b) >= {percent} * (size_a + size_b)"))
     met = met.select(F.col("key_a").alias("a"), F.col("key_b").alias("b")).distinct()
-    untried, _ = tables.keep(met.join(tried.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")), ["a", "b"], "left_anti"), "untried")
+    untried, _ = steps.keep(met.join(tried.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")), ["a", "b"], "left_anti"), "untried")
     heads = nodes.select("key", "size", F.size("shared").alias("held"), F.slice("shared", 1, F.col("prefix")).alias("head"))
     both = untried.join(heads.toDF("a", "size_a", "held_a", "head_a"), "a").join(heads.toDF("b", "size_b", "held_b", "head_b"), "b")
     untried = both.where(_shares_enough(percent)).select("a", "b")
-    more, _ = tables.keep(_similar(untried, nodes, percent), "more-links")
+    steps.release(placed_path)
+    more, _ = steps.keep(_similar(untried, nodes, percent), "more-links")
 
-    component = connected_components(links.union(more)).withColumnRenamed("node", "key")
+    component = connected_components(links.union(more), steps).withColumnRenamed("node", "key")
     smallest = documents.where("size > 0").groupBy("key").agg(F.min("id").alias("own")).join(component, "key", "left")
     smallest, _ = tables.keep(smallest.withColumn("component", F.coalesce("component", "key")), "smallest")
+    steps.close()
     named = smallest.groupBy("component").agg(F.min("own").alias("name"))
     names = smallest.join(named, "component").select("key", "name")
     name = F.when(F.col("size") > 0, F.coalesce("name", "id")).otherwise(F.col("id"))
