@@ -18,6 +18,7 @@ from repolens.operators.scope import distinct_commits
 from repolens.plans import store as st
 from repolens.plans import versions
 from repolens.plans.export import export_csv, read_csv_as_text
+from repolens.plans.staffing import staff_requests
 from repolens.plans.teams import recommend_teams, write_team_results
 from repolens.plans.workspace import is_file, run_folder
 from repolens.sources import schemas
@@ -215,6 +216,16 @@ def recommend_team(spark: SparkSession, root: str) -> DataFrame:
     return write_team_results(result, run_folder(spark, "recommend_team"))
 
 
+def staff_projects(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
+    """Give all project requests their teams at once, so that nobody is promised to two projects.
+
+    Writes the teams, the rejected requests and the accepted ones that found nobody free, all under ``folder``.
+    """
+    features = team.team_features(read_table(spark, root, "git_commit_history"), read_table(spark, root, "git_diff"))
+    requests = read_table(spark, root, "project_requests")
+    return staff_requests(requests, features, folder or run_folder(spark, "staff_projects"))
+
+
 def _table_stream(spark: SparkSession, root: str, name: str, files_per_batch: int = 1) -> DataFrame:
     """The parquet files of table ``name`` under ``root`` as a file stream: one file, a folder or a partitioned folder."""
     path = table_path(root, name)

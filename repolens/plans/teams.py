@@ -18,37 +18,42 @@ class TeamResult:
     rejected: DataFrame
 
 
-def recommend_teams(requests: DataFrame, features: DataFrame) -> TeamResult:
-    """For every request: size the team from its KLOC and list the chosen authors in rank order.
+def judge_requests(requests: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The accepted requests, read as ``request_id, requested_at, kloc, priority, fullstack``, and the rejected ones.
 
-    Candidate lists are computed once per priority and selection mode and
-    hold at most the largest possible team per list, so joining them to the
-    requests broadcasts a table of bounded size. ``project_type`` exactly
-    ``fullstack`` selects from the full-stack picks; anything else from all
-    authors.
+    Unknown priorities mean 'balanced'. Rejected requests keep their own values and get a ``reason``.
     """
-    kloc = F.coalesce(F.col("estimated_size"), F.lit(DEFAULT_KLOC))
-    req = requests.select(
+    sized = requests.withColumn("kloc", F.coalesce(F.col("estimated_size"), F.lit(DEFAULT_KLOC)))
+    valid = (F.col("kloc") >= MIN_KLOC) & (F.col("kloc") <= MAX_KLOC)
+    accepted = sized.where(valid).select(
         "request_id",
-        kloc.alias("kloc"),
-        F.when(F.col("priority").isin(PRIORITIES), F.col("priority")).otherwise(F.lit("balanced")).alias("_priority"),
-        F.coalesce(F.col("project_type") == F.lit("fullstack"), F.lit(False)).alias("_fullstack"),
-        "estimated_size",
-        "priority",
-        "project_type",
+        "requested_at",
+        "kloc",
+        F.when(F.col("priority").isin(PRIORITIES), F.col("priority")).otherwise(F.lit("balanced")).alias("priority"),
+        F.coalesce(F.col("project_type") == F.lit("fullstack"), F.lit(False)).alias("fullstack"),
     )
-    valid = (F.col("kloc") >= MIN_KLOC) & (F.col("kloc") <= MAX_KLOC)
-    rejected = req.where(~valid).select(
+    rejected = sized.where(~valid).select(
         "request_id",
         "estimated_size",
         "priority",
         "project_type",
         F.when(F.col("kloc") < MIN_KLOC, F.lit("size below 1 KLOC")).otherwise(F.lit("size above 1000 KLOC")).alias("reason"),
     )
+    return accepted, rejected
+
+
+def recommend_teams(requests: DataFrame, features: DataFrame) -> TeamResult:
+    """For every request: size the team from its KLOC and list the chosen authors in rank order.
+
+    Candidate lists are computed once per priority and selection mode and
+    hold at most the largest possible team per list, so joining them to the
+    requests broadcasts a table of bounded size. ``project_type`` exactly
+    ``fullstack`` selects from the full-stack picks; anything else from all
+    authors.
+    """
+    accepted, rejected = judge_requests(requests)
     cands = F.broadcast(ranked_candidates(features))
-    joined = req.where(valid).join(
-        cands, (F.col("_priority") == cands["priority"]) & (F.col("_fullstack") == cands["fullstack"])
-    )
+    joined = accepted.join(cands, ["priority", "fullstack"])
     size = team_size(F.col("kloc"), F.col("candidates"))
     teams = joined.where(F.col("rank") <= size).select(
         "request_id", F.col("rank").cast("int").alias("rank"), "author", "total_score", size.alias("team_size")
