@@ -221,7 +221,7 @@ def near_duplicates(
     links, _ = steps.keep(_similar(tried, nodes, percent), "links")
 
     # documents under one shingle that are not linked yet are compared pair by pair
-    linked = connected_components(links, steps).withColumnRenamed("node", "key")
+    linked, _ = steps.keep(connected_components(links, steps).withColumnRenamed("node", "key"), "linked")
     placed = postings.join(linked, "key", "left").withColumn("component", F.coalesce("component", "key"))
     divided = placed.groupBy("shingle").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low != high").select("shingle")
     placed, placed_path = steps.keep(placed.join(divided, "shingle", "left_semi"), "placed")
@@ -242,9 +242,13 @@ def near_duplicates(
     steps.release(placed_path)
     more, _ = steps.keep(_similar(untried, nodes, percent), "more-links")
 
-    component = connected_components(links.union(more), steps).withColumnRenamed("node", "key")
-    smallest = documents.where("size > 0").groupBy("key").agg(F.min("id").alias("own")).join(component, "key", "left")
-    smallest, _ = tables.keep(smallest.withColumn("component", F.coalesce("component", "key")), "smallest")
+    # only links between components are new, so it is enough to join components
+    for side in "ab":
+        more = more.join(linked.toDF(side, f"component_{side}"), side, "left").withColumn(side, F.coalesce(f"component_{side}", side))
+    joined = connected_components(more.select("a", "b"), steps).toDF("component", "joined")
+    smallest = documents.where("size > 0").groupBy("key").agg(F.min("id").alias("own")).join(linked, "key", "left")
+    smallest = smallest.withColumn("component", F.coalesce("component", "key")).join(joined, "component", "left")
+    smallest, _ = tables.keep(smallest.select("key", "own", F.coalesce("joined", "component").alias("component")), "smallest")
     steps.close()
     named = smallest.groupBy("component").agg(F.min("own").alias("name"))
     names = smallest.join(named, "component").select("key", "name")
