@@ -12,6 +12,9 @@ from __future__ import annotations
 import datetime as _dt
 import re
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import SparkSession
 
@@ -58,6 +61,26 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return fs.exists(where) and fs.getFileStatus(where).isFile()
 
 
+_SCOPE: ContextVar[list | None] = ContextVar("intermediate_tables", default=None)
+
+
+@contextmanager
+def temporary_tables() -> Iterator[None]:
+    """Remove the intermediate tables of all jobs started inside the block when it ends.
+
+    Reports are lazy, so write or collect their results inside the block. Results
+    that jobs keep on purpose, such as stores and exports, stay.
+    """
+    made: list[RoundTables] = []
+    token = _SCOPE.set(made)
+    try:
+        yield
+    finally:
+        _SCOPE.reset(token)
+        for tables in made:
+            tables.close()
+
+
 class RoundTables:
     """Cut lineage in iterative jobs by writing each round as a parquet table and reading it back.
 
@@ -73,6 +96,8 @@ class RoundTables:
         self.folder = run_folder(spark, job)
         self._n = 0
         self._mine: set[str] = set()
+        if (scope := _SCOPE.get()) is not None:
+            scope.append(self)
 
     def keep(self, df, name: str = "round"):
         self._n += 1

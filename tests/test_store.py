@@ -2,10 +2,6 @@
 
 from __future__ import annotations
 
-
-def _nullsafe(row):
-    return tuple((v is None, str(v)) for v in row)
-
 import os
 
 import pytest
@@ -14,10 +10,15 @@ from pyspark.sql import functions as F
 from repolens.operators.scope import distinct_commits
 from repolens.plans import jobs, reports
 from repolens.plans import store as st
+from repolens.plans.workspace import RoundTables, path_exists, temporary_tables
 from repolens.sources.schemas import CHANGE_COLUMNS, COMMIT_COLUMNS
 from repolens.sources.tables import read_table
 
 
+def _nullsafe(row):
+    return tuple((v is None, str(v)) for v in row)
+
+
 def _store(spark, tmp_path, base, name="store"):
     return st.HistoryStore(spark, str(tmp_path / name), base=base).initialise()
 
@@ -131,3 +132,12 @@ def test_load_cursor_prefers_the_latest_instant(spark):
 
     got = st.load_cursor(spark.createDataFrame(rows, COMMITS)).collect()
     assert [(r["commit"][0], r["commit_count"]) for r in got] == [("a", 3)]
+
+
+def test_temporary_tables_go_with_their_block(spark):
+    kept, kept_path = RoundTables(spark, "outside").keep(spark.range(3))
+    with temporary_tables():
+        inner, path = RoundTables(spark, "inside").keep(spark.range(5))
+        assert inner.count() == 5
+    assert not path_exists(spark, path)
+    assert kept.count() == 3 and path_exists(spark, kept_path)
