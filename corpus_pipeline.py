@@ -14,7 +14,7 @@ from repolens.llm.mixing import mix_corpus
 from repolens.llm.near_dedup import drop_near_duplicates
 from repolens.llm.packing import pack_corpus
 from repolens.llm.quality import drop_low_quality
-from repolens.plans.workspace import RoundTables
+from repolens.plans.workspace import RoundTables, temporary_tables
 
 
 def quality(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
@@ -52,9 +52,15 @@ STAGES = [
 
 
 def run(spark: SparkSession, root: str) -> DataFrame:
-    """Apply all stages to the documents under ``root``."""
-    tables = RoundTables(spark, "corpus-pipeline")
+    """Apply all stages to the documents under ``root``.
+
+    A stage's own tables and its input go once its result is written.
+    """
+    tables, path = RoundTables(spark, "corpus-pipeline"), None
     docs = read_corpus(spark, root, "documents")
     for name, stage in STAGES[:-1]:
-        docs, _ = tables.keep(stage(spark, docs, root), name)
+        with temporary_tables():
+            docs, new_path = tables.keep(stage(spark, docs, root), name)
+        tables.release(path)
+        path = new_path
     return STAGES[-1][1](spark, docs, root)
