@@ -123,3 +123,19 @@ def test_stream_jobs_read_every_table_layout(spark, data_dir, tmp_path, layout):
     key = ["repo_id", "commit"]
     assert _rows(jobs.stream_commit_log(spark, root).select(*key)) == _rows(distinct_commits(batch.commits(), []))
     assert _rows(jobs.stream_patch_changes(spark, root).select(*key)) == _rows(batch.changes().distinct().select(*key))
+
+
+def _batches(query):
+    query.awaitTermination()
+    return sum(p["numInputRows"] > 0 for p in query.recentProgress)
+
+
+def test_author_totals_take_many_small_files_in_one_batch(spark, data_dir, tmp_path):
+    """Every batch updates all counters' state, so their number must not follow that of the files."""
+    commits = read_table(spark, f"{data_dir}/odd", "git_commit_history")
+    _split_into_files(spark, commits, str(tmp_path / "git_commit_history.parquet"), 6)
+    agg = counters.author_repo_totals(jobs._table_stream(spark, str(tmp_path), "git_commit_history"))
+    log, keys = str(tmp_path / "log"), ["author", "repo_id"]
+    assert _batches(counters.start_changelog(agg, log, keys, str(tmp_path / "ck"))) == 1
+    totals = counters.author_totals_from(counters.latest_values(spark, log, keys, agg.schema))
+    assert _rows(totals.select("author", "total_commits", "repo_count")) == _rows(reports.author_totals(spark, f"{data_dir}/odd"))
