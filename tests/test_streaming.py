@@ -139,3 +139,14 @@ def test_author_totals_take_many_small_files_in_one_batch(spark, data_dir, tmp_p
     assert _batches(counters.start_changelog(agg, log, keys, str(tmp_path / "ck"))) == 1
     totals = counters.author_totals_from(counters.latest_values(spark, log, keys, agg.schema))
     assert _rows(totals.select("author", "total_commits", "repo_count")) == _rows(reports.author_totals(spark, f"{data_dir}/odd"))
+
+
+@pytest.mark.parametrize("batch_bytes, batches", [(2**30, 1), (1, 6)])
+def test_daily_counts_do_not_depend_on_the_batch_size(spark, data_dir, tmp_path, batch_bytes, batches):
+    commits = read_table(spark, f"{data_dir}/odd", "git_commit_history")
+    _split_into_files(spark, commits, str(tmp_path / "git_commit_history.parquet"), 6)
+    agg = counters.daily_commit_counts(jobs._table_stream(spark, str(tmp_path), "git_commit_history", batch_bytes))
+    log, keys = str(tmp_path / "log"), ["repo_id", "day"]
+    assert _batches(counters.start_changelog(agg, log, keys, str(tmp_path / "ck"))) == batches
+    days = distinct_commits(commits).withColumn("day", F.substring("date", 1, 10).try_cast("date"))
+    assert _rows(counters.latest_values(spark, log, keys, agg.schema)) == _rows(days.where("day is not null").groupBy("repo_id", "day").count())
