@@ -30,25 +30,39 @@ def co_changed_files(changes: DataFrame, block_size: int = 1000) -> DataFrame:
     return together.select("repo_id", "file_a", "file_b", "together", "commits_a", "commits_b", strength.alias("strength"))
 
 
+def _by_file(touched: DataFrame, key: list[str], files: str, most_files: int) -> DataFrame:
+    """Each ``file`` of the commits under ``key``, with all their files in ``files``; null for more than ``most_files``."""
+    listed = touched.groupBy(*key).agg(F.collect_set("file").alias("all"))
+    return listed.select(*key, F.explode("all").alias("file"), F.when(F.size("all") <= most_files, F.col("all")).alias(files))
+
+
 def suggest_reviewers(
-    records: DataFrame, registry: DataFrame, commits: DataFrame, changes: DataFrame, top: int = 3, block_size: int = 10_000
+    records: DataFrame, registry: DataFrame, commits: DataFrame, changes: DataFrame, top: int = 3, block_size: int = 10_000, most_files: int = 50
 ) -> DataFrame:
     """For each exported commit, the ``top`` people with most stored commits to the same files, its author left out.
 
     Both paths of a renamed file count. The stored commits of a popular file are
-    dealt into blocks, so that no task has to match all of them.
+    dealt into blocks, so that no task has to match all of them. Two commits that
+    share several files meet once per file and count at the first, so pairs are
+    summed where they meet. Only pairs with a commit of more than ``most_files``
+    files are shuffled, to count them once.
     """
     hunks = tag_repository(parse_patch_hunks(records).rows, registry).where("repo_id is not null")
     asked = hunks.select("repo_path", "repo_id", "commit", F.explode(F.array("src_file", "dst_file")).alias("file"))
-    asked = asked.where(F.col("file") != NO_FILE).distinct()
-    stored = changes.select("repo_id", F.col("dst_file").alias("file"), F.col("commit").alias("earlier")).distinct()
-    stored = stored.join(asked.select("repo_id", "file"), ["repo_id", "file"], "left_semi")
+    asked = _by_file(asked.where(F.col("file") != NO_FILE), ["repo_path", "repo_id", "commit"], "_asked", most_files)
+    place = F.xxhash64("repo_id", "file")
+    stored = changes.select("repo_id", F.col("dst_file").alias("file"), F.col("commit").alias("earlier"))
+    stored = _by_file(stored.where(may_hold(asked.select(place.alias("place")), place)), ["repo_id", "earlier"], "_stored", most_files)
     people = authored(distinct_commits(commits, ["author"])).withColumnRenamed("commit", "earlier")
     stored = in_blocks(stored.join(people, ["repo_id", "earlier"]), ["repo_id", "file"], "earlier", block_size)
     blocks = stored.select("repo_id", "file", "_blocks").distinct()
     asked = asked.join(blocks, ["repo_id", "file"]).withColumn("_block", every_block())
     shared = asked.join(stored.drop("_blocks"), ["repo_id", "file", "_block"]).where("earlier != commit")
-    counts = shared.groupBy("repo_path", "commit", "author").agg(F.count_distinct("earlier").alias("shared_commits"))
+    large = F.col("_asked").isNull() | F.col("_stored").isNull()
+    first = (F.size("_asked") == 1) | (F.array_min(F.array_intersect("_asked", "_stored")) == F.col("file"))
+    met = shared.where(large | first).groupBy("repo_path", "commit", "author", F.when(large, F.col("earlier")).alias("_one")).agg(F.count(F.lit(1)).alias("_n"))
+    number = F.sum(F.when(F.col("_one").isNull(), F.col("_n")).otherwise(1))
+    counts = met.groupBy("repo_path", "commit", "author").agg(number.alias("shared_commits"))
     own = patch_authors(records).groupBy("repo_path", "commit").agg(F.min("author").alias("own"))
     others = counts.join(own, ["repo_path", "commit"], "left").where(~F.col("author").eqNullSafe(F.col("own")))
     best = Window.partitionBy("repo_path", "commit").orderBy(F.desc("shared_commits"), "author")

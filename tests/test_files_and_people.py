@@ -134,3 +134,14 @@ def test_one_owners_file_for_each_repository(spark, data_dir, tmp_path):
     for row in owners.groupBy("repo_id").count().collect():
         files = list((tmp_path / "files" / f"repo_id={row.repo_id}").glob("part-*"))
         assert len(files) == 1 and len(files[0].read_text().splitlines()) == row["count"]
+
+
+def test_commits_that_share_several_files_count_once(spark):
+    """Whether their files are compared where they meet or, for large commits, after a shuffle."""
+    commits = _commits(spark, [("c1", "bob", 1), ("c2", "bob", 1), ("c3", "cy", 1)])
+    rows = [("c1", "x", f) for f in ("a.py", "b.py", "d.py")] + [("c2", "x", "b.py"), ("c3", "x", "a.py"), ("c3", "x", "b.py")]
+    records = spark.createDataFrame([("/srv/demo", _record("a", "ann <a@b>", "a.py", "b.py"))], schemas.PATCH_RECORDS)
+    registry = spark.createDataFrame([(1, "demo", "/srv/demo")], schemas.REPO_PATH)
+    for most in (1, 2, 50):
+        found = suggest_reviewers(records, registry, commits, _changes(spark, rows), most_files=most).orderBy("rank").collect()
+        assert [tuple(r)[2:] for r in found] == [(1, "bob", 2), (2, "cy", 1)]
