@@ -36,3 +36,9 @@ def test_scope_filters_reach_the_scan(spark, data_dir):
     df = reports.scope_commits(spark, f"{data_dir}/sf0.001")
     scan = next(line for line in _plan(df).splitlines() if "FileScan" in line)
     assert "PushedFilters" in scan and "repo_id" in scan and "author" in scan and "date" in scan
+
+
+def test_side_texts_of_other_commits_are_dropped_before_the_shuffle(spark, data_dir):
+    plan = _plan(reports.changes_for_commits(spark, f"{data_dir}/sf0.001")).splitlines()
+    shuffle = next(i for i, line in enumerate(plan) if "REPARTITION_BY_COL" in line)
+    assert any("Filter" in line and "getbit(" in line for line in plan[shuffle:])
