@@ -141,3 +141,11 @@ def test_temporary_tables_go_with_their_block(spark):
         assert inner.count() == 5
     assert not path_exists(spark, path)
     assert kept.count() == 3 and path_exists(spark, kept_path)
+
+
+@pytest.mark.parametrize("key", [None, ["repo_id", "commit"]])
+def test_compaction_shuffles_rows_once(spark, odd, key):
+    rows = st.compacted(read_table(spark, odd, "git_commit_history"), key)
+    rows.collect()
+    plan = rows._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    assert plan.count("Exchange rangepartitioning") == 1 and "Exchange hashpartitioning" not in plan
