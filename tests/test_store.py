@@ -143,6 +143,14 @@ def test_temporary_tables_go_with_their_block(spark):
     assert kept.count() == 3 and path_exists(spark, kept_path)
 
 
+def test_a_load_looks_up_only_the_keys_it_may_hold(spark):
+    stored = spark.range(20_000).selectExpr("1L AS repo_id", "cast(id AS string) AS commit")
+    incoming = spark.createDataFrame([(1, "5"), (1, "new"), (2, "7")], "repo_id long, commit string")
+    found = st.stored_keys_of(stored, incoming)
+    assert found.where("commit = '5'").count() == 1
+    assert found.count() < 100
+
+
 @pytest.mark.parametrize("key", [None, ["repo_id", "commit"]])
 def test_compaction_shuffles_rows_once(spark, odd, key):
     rows = st.compacted(read_table(spark, odd, "git_commit_history"), key)
