@@ -150,3 +150,18 @@ def test_daily_counts_do_not_depend_on_the_batch_size(spark, data_dir, tmp_path,
     assert _batches(counters.start_changelog(agg, log, keys, str(tmp_path / "ck"))) == batches
     days = distinct_commits(commits).withColumn("day", F.substring("date", 1, 10).try_cast("date"))
     assert _rows(counters.latest_values(spark, log, keys, agg.schema)) == _rows(days.where("day is not null").groupBy("repo_id", "day").count())
+
+
+def test_patch_load_takes_many_small_files_in_one_batch(spark, data_dir, tmp_path):
+    """Every batch looks up stored commits, so their number must not follow that of the files."""
+    odd = f"{data_dir}/odd"
+    records = read_table(spark, odd, "patch_records")
+    _split_into_files(spark, records, str(tmp_path / "patch_records.parquet"), 6)
+    streamed = st.HistoryStore(spark, str(tmp_path / "s"), base=odd).initialise()
+    stream = jobs._table_stream(spark, str(tmp_path), "patch_records")
+    query = loads.start_load(stream, loads.patch_batch_writer(streamed), str(tmp_path / "ck"))
+    query.awaitTermination()
+    assert query.lastProgress["batchId"] == 0
+    batch = st.HistoryStore(spark, str(tmp_path / "b"), base=odd).initialise()
+    st.load_history_batch(batch, read_table(spark, odd, "commit_log_lines").limit(0), records).collect()
+    assert _rows(streamed.changes()) == _rows(batch.changes())
