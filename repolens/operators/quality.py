@@ -42,34 +42,25 @@ def missing_parent_commits(commits: DataFrame) -> DataFrame:
     )
 
 
-def _forest_depths(tree: DataFrame, tables, jumps_per_table: int = 2) -> DataFrame:
-    """Number of commits on each node's path to its root in a forest given by (repo_id, commit, tp).
-
-    Pointer jumping: each round every node jumps to its pointer's pointer and
-    adds the pointer's distance, so a chain of length L finishes in
-    ceil(log2 L) rounds. Every ``jumps_per_table`` rounds the state is
-    written out and read back; a finished node (NULL pointer) is unchanged by
-    further rounds, so jumping past the end is harmless.
+def _follow(links: DataFrame, tables) -> tuple[DataFrame, str]:
+    """Follow links (id, a, s) from ``id`` to ``a``, ``s`` commits below it, to their ends; returns a written table and its path.
+
+    Pointer jumping: each round every open row jumps to its target's target and
+    adds the target's distance, so a chain of length L takes log2 L rounds. A row
+    closes when its target has no link of its own.
     """
-    state, path = tables.keep(
-        tree.select(
-            "repo_id", "commit", F.col("tp").alias("a"),
-            F.when(F.col("tp").isNotNull(), 1).otherwise(0).cast("bigint").alias("s"),
-        ),
-        "jump",
-    )
-    for _ in range(64):  # chains of up to 2**128 commits; only a cycle is longer
-        if state.where(F.col("a").isNotNull()).isEmpty():
-            return state.select("repo_id", "commit", (F.col("s") + 1).alias("generation"))
-        nxt = state
-        for _ in range(jumps_per_table):
-            up = nxt.select("repo_id", F.col("commit").alias("a"), F.col("a").alias("_a2"), F.col("s").alias("_s2"))
-            nxt = nxt.join(up, ["repo_id", "a"], "left").select(
-                "repo_id", "commit", F.col("_a2").alias("a"), (F.col("s") + F.coalesce("_s2", F.lit(0))).alias("s")
+    state, path = tables.keep(links.select("id", "a", "s", F.lit(True).alias("open")), "jump")
+    for _ in range(40):  # chains of up to 2**40 commits; only a cycle is longer
+        if not state.where("open").isEmpty():
+            up = state.select(F.col("id").alias("a"), F.col("a").alias("_a"), F.col("s").alias("_s"), F.col("open").alias("_open"))
+            jumped = state.where("open").join(up, "a", "left").select(
+                "id", F.coalesce("_a", "a").alias("a"), (F.col("s") + F.coalesce("_s", F.lit(0))).alias("s"), F.coalesce("_open", F.lit(False)).alias("open")
             )
-        state, new_path = tables.keep(nxt, "jump")
-        tables.release(path)
-        path = new_path
+            state, new_path = tables.keep(state.where("not open").unionByName(jumped), "jump")
+            tables.release(path)
+            path = new_path
+        else:
+            return state.select("id", "a", "s"), path
     raise RuntimeError("parent chains did not resolve; the commit graph may contain a cycle")
 
 
@@ -79,49 +70,46 @@ def commit_generation(commits: DataFrame) -> DataFrame:
     Only parents stored under the same repo_id count; a commit with none has
     generation 1. Exact and distributed without gathering any repository:
 
-    1. every commit gets a tree parent (its first stored parent);
-    2. depths in that forest come from pointer jumping (log2 of the chain
-       length rounds, see ``_forest_depths``);
-    3. every merge whose other parent is now deeper than its tree parent
-       switches to it, and step 2 runs again.
+    1. commits get numbers, so that hashes are joined only once;
+    2. every commit with a single parent is led to the next merge or root below
+       it (see ``_follow``), which leaves a small graph of merges and roots;
+    3. there, each merge starts with its first parent, and depths in that forest
+       come from ``_follow`` again;
+    4. every merge with a deeper parent switches to the deepest, and depths are
+       taken again.
 
-    Depths only grow, and at the fixed point each commit's depth is one more
+    Depths only grow, and at the fixed point each merge's depth is one more
     than its deepest parent's, which is the generation number. Intermediate
     tables live under the session's checkpoint folder.
     """
     from repolens.plans.workspace import RoundTables
 
     tables = RoundTables(commits.sparkSession, "commit_generation")
-    c = distinct_commits(commits, ["parent_commit"])
-    nodes = c.select(*COMMIT_KEY)
-    named = c.select(*COMMIT_KEY, F.posexplode(F.split(F.coalesce("parent_commit", F.lit("")), " ")).alias("pos", "parent"))
-    stored = nodes.select("repo_id", F.col("commit").alias("parent"))
-    edges, _ = tables.keep(named.where(F.col("parent") != "").join(stored, ["repo_id", "parent"], "left_semi"), "edges")
-    first = edges.groupBy(*COMMIT_KEY).agg(F.min(F.struct("pos", "parent")).alias("_f"))
-    tree, tree_path = tables.keep(
-        nodes.join(first.select(*COMMIT_KEY, F.col("_f.parent").alias("tp")), COMMIT_KEY, "left"), "tree"
-    )
-    merge_keys = edges.groupBy(*COMMIT_KEY).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > 1).select(*COMMIT_KEY)
-    merges, _ = tables.keep(edges.join(merge_keys, COMMIT_KEY, "left_semi").select(*COMMIT_KEY, "parent"), "merges")
+    named = distinct_commits(commits, ["parent_commit"]).groupBy(*COMMIT_KEY).agg(F.array_join(F.collect_set("parent_commit"), " ").alias("named"))
+    nodes, _ = tables.keep(named.withColumn("id", F.monotonically_increasing_id()), "nodes")
+    parents = nodes.select("repo_id", "id", F.posexplode(F.array_distinct(F.split("named", " "))).alias("pos", "commit")).where("commit != ''")
+    edges, _ = tables.keep(parents.join(nodes.select(*COMMIT_KEY, F.col("id").alias("parent")), COMMIT_KEY).select("id", "pos", "parent"), "edges")
+    count = edges.groupBy("id").agg(F.count(F.lit(1)).alias("n"), F.min("parent").alias("a"))
+    lines, _ = _follow(count.where("n = 1").select("id", "a", F.lit(1).cast("bigint").alias("s")), tables)
+
+    ends = lines.select(F.col("id").alias("parent"), "a", "s")
+    merging = edges.join(count.where("n > 1").select("id"), "id", "left_semi").join(ends, "parent", "left")
+    merging = merging.groupBy("id", F.coalesce("a", "parent").alias("a")).agg(F.min("pos").alias("pos"), (F.max(F.coalesce("s", F.lit(0))) + 1).alias("s"))
+    merges, _ = tables.keep(merging, "merges")
+    tree, tree_path = tables.keep(merges.groupBy("id").agg(F.min(F.struct("pos", "a", "s")).alias("f")).select("id", "f.a", "f.s"), "tree")
     while True:
-        depth = _forest_depths(tree, tables)
-        parent_depth = depth.select("repo_id", F.col("commit").alias("parent"), F.col("generation").alias("pd"))
-        best = (
-            merges.join(parent_depth, ["repo_id", "parent"])
-            .groupBy(*COMMIT_KEY)
-            .agg(F.max(F.struct("pd", "parent")).alias("_b"))
-        )
-        current = tree.where(F.col("tp").isNotNull()).join(
-            parent_depth.withColumnsRenamed({"parent": "tp", "pd": "_tpd"}), ["repo_id", "tp"]
-        )
-        switch, _ = tables.keep(
-            current.join(best, COMMIT_KEY).where(F.col("_b.pd") > F.col("_tpd")).select(*COMMIT_KEY, F.col("_b.parent").alias("_new")),
-            "switch",
-        )
+        followed, path = _follow(tree, tables)
+        depth = followed.select("id", (F.col("s") + 1).alias("depth"))
+        below = depth.select(F.col("id").alias("a"), F.col("depth").alias("_below"))
+        reach = (F.col("s") + F.coalesce("_below", F.lit(1))).alias("reach")
+        best = merges.join(below, "a", "left").groupBy("id").agg(F.max(F.struct(reach, "a", "s")).alias("b"))
+        switch, switch_path = tables.keep(best.join(depth, "id").where("b.reach > depth").select("id", F.col("b.a").alias("_a"), F.col("b.s").alias("_s")), "switch")
         if switch.isEmpty():
-            return depth.select("repo_id", "commit", F.col("generation").cast("bigint"))
-        tree, new_tree_path = tables.keep(
-            tree.join(switch, COMMIT_KEY, "left").select(*COMMIT_KEY, F.coalesce("_new", "tp").alias("tp")), "tree"
-        )
-        tables.release(tree_path)
-        tree_path = new_tree_path
+            break
+        tree, new_path = tables.keep(tree.join(switch, "id", "left").select("id", F.coalesce("_a", "a").alias("a"), F.coalesce("_s", "s").alias("s")), "tree")
+        for old in (path, switch_path, tree_path):
+            tables.release(old)
+        tree_path = new_path
+    placed = nodes.select(*COMMIT_KEY, "id").join(lines, "id", "left").withColumn("a", F.coalesce("a", "id"))
+    generation = F.coalesce("_below", F.lit(1)) + F.coalesce("s", F.lit(0))
+    return placed.join(below, "a", "left").select(*COMMIT_KEY, generation.cast("bigint").alias("generation"))

@@ -175,3 +175,31 @@ def test_pairs_of_a_popular_file_are_spread_over_blocks(spark):
     assert blocks.groupBy("_block").count().count() == 9
     edges = {(r["author_x"], r["author_y"]): r["weight"] for r in graph.collaboration_edges(touched, block_size=10).collect()}
     assert len(edges) == 90 * 89 and edges["a000", "a001"] == edges["a001", "a000"] == 2 and edges["a005", "a001"] == 1
+
+
+def test_generations_do_not_rewrite_the_whole_history_for_every_merge(spark, monkeypatch):
+    """Only the first steps handle all commits; what follows handles merges."""
+    from repolens.operators.quality import commit_generation
+    from repolens.plans.workspace import RoundTables
+    from repolens.sources.schemas import COMMITS
+
+    # Made-up history: 60 merges, each of the one before it and a side branch of four commits from there.
+    named = {"root": ""}
+    last = "root"
+    for i in range(60):
+        for j in range(4):
+            named[f"s{i}.{j}"] = f"s{i}.{j - 1}" if j else last
+        named[f"m{i}"] = f"{last} s{i}.3"
+        last = f"m{i}"
+    written = []
+
+    def keep(self, df, name="round", _keep=RoundTables.keep):
+        table, path = _keep(self, df, name)
+        written.append(table.count())
+        return table, path
+
+    monkeypatch.setattr(RoundTables, "keep", keep)
+    rows = [(c, p, "a", None, None, "r", 1) for c, p in named.items()]
+    got = {r["commit"]: r["generation"] for r in commit_generation(spark.createDataFrame(rows, COMMITS)).collect()}
+    assert all(got[f"m{i}"] == 5 * i + 6 and got[f"s{i}.2"] == 5 * i + 4 for i in range(60))
+    assert sum(written) < 10 * len(rows)
