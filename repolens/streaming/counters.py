@@ -78,9 +78,22 @@ def author_totals_from(per_repo: DataFrame) -> DataFrame:
     )
 
 
-def start_changelog(agg: DataFrame, path: str, keys: list[str], checkpoint: str, available_now: bool = True):
+def start_changelog(
+    agg: DataFrame, path: str, keys: list[str], checkpoint: str, available_now: bool = True, partitions: int | None = None
+):
+    """Start the live counters ``agg``, writing their changes under ``path``.
+
+    ``partitions`` is the number of state partitions, by default the session's
+    shuffle partitions. A checkpoint keeps the number it was started with.
+    """
     w = agg.writeStream.outputMode("update").foreachBatch(changelog_writer(path, keys)).option(
         "checkpointLocation", checkpoint
     )
     w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="1 minute")
-    return w.start()
+    conf, name = agg.sparkSession.conf, "spark.sql.shuffle.partitions"
+    before = conf.get(name)
+    conf.set(name, partitions or before)
+    try:
+        return w.start()  # the query goes on with a copy of these settings
+    finally:
+        conf.set(name, before)

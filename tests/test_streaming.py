@@ -6,12 +6,15 @@ from __future__ import annotations
 def _nullsafe(row):
     return tuple((v is None, str(v)) for v in row)
 
+from pathlib import Path
+
 import pytest
 from pyspark.sql import functions as F
 
 from repolens.operators.scope import distinct_commits
 from repolens.plans import jobs, reports
 from repolens.plans import store as st
+from repolens.plans.workspace import checkpoint_root
 from repolens.sources import schemas
 from repolens.sources.schemas import COMMIT_COLUMNS
 from repolens.sources.tables import read_table
@@ -152,6 +155,16 @@ def test_daily_counts_do_not_depend_on_the_batch_size(spark, data_dir, tmp_path,
     assert _rows(counters.latest_values(spark, log, keys, agg.schema)) == _rows(days.where("day is not null").groupBy("repo_id", "day").count())
 
 
+def test_live_counts_keep_few_state_partitions_for_a_small_history(spark, data_dir):
+    """Every state partition has a fixed cost in each batch, so their number must follow the table, not the session."""
+    shuffle = spark.conf.get("spark.sql.shuffle.partitions")
+    jobs.stream_daily_commits(spark, f"{data_dir}/odd")
+    runs = Path(checkpoint_root(spark).removeprefix("file:")) / "repolens-runs"
+    newest = max(runs.glob("stream_daily_commits-*"), key=lambda run: run.stat().st_mtime)
+    assert [p.name for p in (newest / "_checkpoint/state/0").glob("[0-9]*")] == ["0"]
+    assert spark.conf.get("spark.sql.shuffle.partitions") == shuffle
+
+
 def test_patch_load_takes_many_small_files_in_one_batch(spark, data_dir, tmp_path):
     """Every batch looks up stored commits, so their number must not follow that of the files."""
     odd = f"{data_dir}/odd"
