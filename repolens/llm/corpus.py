@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+from contextlib import AbstractContextManager
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from repolens.plans.workspace import RoundTables
+from repolens.plans.workspace import RoundTables, session_setting
 
 ROW = "_row"
+BATCH_BYTES = 8 << 20
 
 
 def read_corpus(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -15,6 +18,11 @@ def read_corpus(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet")
 
 
+def small_batches(spark: SparkSession) -> AbstractContextManager[None]:
+    """Hand texts to Python in batches of bounded bytes: 10,000 long texts at once would fill the memory beside the heap."""
+    return session_setting(spark, "spark.sql.execution.arrow.maxBytesPerBatch", BATCH_BYTES)
+
+
 def numbered(docs: DataFrame, job: str) -> DataFrame:
     """``docs``, each packed into the column ``document``, with a stable row number in ``_row``.
 

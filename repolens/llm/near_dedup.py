@@ -27,7 +27,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from repolens.functions.blocks import every_block, in_blocks
-from repolens.llm.corpus import ROW, keep_rows, numbered, read_corpus
+from repolens.llm.corpus import ROW, keep_rows, numbered, read_corpus, small_batches
 from repolens.llm.shingles import HASH_BITS, MAX_DOCS, mix, shingle_sets, text_slices
 from repolens.operators.components import connected_components
 from repolens.plans.workspace import RoundTables
@@ -201,13 +201,12 @@ def near_duplicates(
     shared = _index_parts(rows, words, buckets).groupBy("bucket").applyInArrow(
         _shared_shingles, f"chunk long, shingles binary, sizes binary, prints binary, inner binary, ids array<{kind}>"
     )
-    documents, _ = tables.keep(
-        shared.groupBy("chunk").applyInArrow(
-            lambda table: _document_rows(table, percent),
-            f"id {kind}, size long, key binary, shared array<long>, prefix int",
-        ),
-        "documents",
+    documents = shared.groupBy("chunk").applyInArrow(
+        lambda table: _document_rows(table, percent),
+        f"id {kind}, size long, key binary, shared array<long>, prefix int",
     )
+    with small_batches(spark):
+        documents, _ = tables.keep(documents, "documents")
 
     racing = documents.where("shared is not null")
     nodes, _ = steps.keep(racing.groupBy("key").agg(F.first(F.struct("size", "shared", "prefix")).alias("set")).select("key", "set.*"), "nodes")

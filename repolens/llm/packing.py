@@ -19,7 +19,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from repolens.llm.corpus import read_corpus
+from repolens.llm.corpus import read_corpus, small_batches
 from repolens.plans.workspace import RoundTables
 
 #: how byte-level BPE splits a text before it merges; merges never cross these pieces
@@ -106,7 +106,8 @@ def pack_documents(
     """
     tables = RoundTables(docs.sparkSession, "packing")
     encoded = encode_documents(docs, tokenizer_file, end_id, id_col, text_col)
-    encoded, _ = tables.keep(encoded.withColumn("tokens", F.octet_length("ids") / 4), "ids")
+    with small_batches(docs.sparkSession):
+        encoded, _ = tables.keep(encoded.withColumn("tokens", F.octet_length("ids") / 4), "ids")
     totals = encoded.groupBy("part").agg(F.sum("tokens").cast("long").alias("total"))  # one row per partition
     ahead = F.coalesce(F.sum("total").over(Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
     ahead = totals.select("part", ahead.alias("ahead"), F.sum("total").over(Window.partitionBy()).alias("all"))

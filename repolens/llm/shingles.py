@@ -10,6 +10,7 @@ import pyarrow as pa
 HASH_BITS = 48
 MAX_DOCS = 2048
 SLICE_BYTES = 4 << 20
+PART_BYTES = 512 << 10  # of text hashed in one go, which takes many times as much memory
 
 _SPACE = np.zeros(256, bool)
 _SPACE[[0x20, *range(0x09, 0x0E)]] = True
@@ -36,12 +37,12 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(32))
 
 
-def text_slices(texts: pa.Array) -> list[tuple[int, int]]:
+def text_slices(texts: pa.Array, size: int = SLICE_BYTES) -> list[tuple[int, int]]:
     """Cut a column of texts into runs of bounded bytes and rows; a longer text is a run of its own."""
     ends = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset : texts.offset + len(texts) + 1]
     cuts, first = [], 0
     while first < len(texts):
-        last = int(np.searchsorted(ends, ends[first] + SLICE_BYTES, "right")) - 1
+        last = int(np.searchsorted(ends, ends[first] + size, "right")) - 1
         last = min(max(last, first + 1), first + MAX_DOCS, len(texts))
         cuts.append((first, last))
         first = last
@@ -53,6 +54,15 @@ def shingle_sets(texts: pa.Array, words: int) -> tuple[np.ndarray, np.ndarray]:
 
     A-Z count as a-z. A text with fewer words than a shingle has is one shingle as a whole; one without words has none.
     """
+    found = [(np.empty(0, np.uint64), np.empty(0, np.int64))]
+    for first, last in text_slices(texts, PART_BYTES):
+        hashes, owner = _part_sets(texts.slice(first, last - first), words)
+        found.append((hashes, owner + first))
+    hashes, owner = zip(*found, strict=True)
+    return np.concatenate(hashes), np.concatenate(owner)
+
+
+def _part_sets(texts: pa.Array, words: int) -> tuple[np.ndarray, np.ndarray]:
     _, offsets, data = texts.buffers()
     ends = np.frombuffer(offsets, np.int64)[texts.offset : texts.offset + len(texts) + 1]
     data = np.frombuffer(data, np.uint8)[ends[0] : ends[-1]] if data is not None and ends[-1] > ends[0] else np.empty(0, np.uint8)
@@ -67,7 +77,7 @@ def shingle_sets(texts: pa.Array, words: int) -> tuple[np.ndarray, np.ndarray]:
     if not len(starts):
         return np.empty(0, np.uint64), np.empty(0, np.int64)
 
-    up, down = _powers(1 << int(max(len(data), SLICE_BYTES) - 1).bit_length())
+    up, down = _powers(1 << int(max(len(data), PART_BYTES) - 1).bit_length())
     total = np.concatenate([np.zeros(1, np.uint64), np.cumsum(_LETTER[data] * up[: len(data)], dtype=np.uint64)])
     hashes = mix((total[stops] - total[starts]) * down[starts])
     owner = np.searchsorted(ends, starts, "right") - 1

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
 from repolens.functions.dates import local_day
+from repolens.plans.workspace import session_setting
 
 
 def changelog_writer(path: str, keys: list[str]):
@@ -90,10 +91,6 @@ def start_changelog(
         "checkpointLocation", checkpoint
     )
     w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="1 minute")
-    conf, name = agg.sparkSession.conf, "spark.sql.shuffle.partitions"
-    before = conf.get(name)
-    conf.set(name, partitions or before)
-    try:
+    name = "spark.sql.shuffle.partitions"
+    with session_setting(agg.sparkSession, name, partitions or agg.sparkSession.conf.get(name)):
         return w.start()  # the query goes on with a copy of these settings
-    finally:
-        conf.set(name, before)

@@ -6,16 +6,20 @@ import hashlib
 import itertools
 import random
 import re
+import tracemalloc
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from repolens.llm import embedding_dedup, near_dedup
 from repolens.llm.embedding_dedup import near_vectors
+from repolens.llm.corpus import BATCH_BYTES, small_batches
 from repolens.llm.exact_dedup import drop_exact_duplicates, exact_duplicates
 from repolens.llm.mixing import mix_corpus, mix_sources, repeating_weights
 from repolens.llm.near_dedup import drop_near_duplicates, near_duplicates
 from repolens.llm.quality import drop_low_quality
+from repolens.llm.shingles import shingle_sets
 from repolens.operators import components
 
 DOCS = "doc_id long, text string, row long"  # `row` clashes with a name used inside
@@ -84,6 +88,32 @@ def test_a_table_may_hold_fewer_words_than_a_shingle(spark):
         assert drop_near_duplicates(docs).collect() == docs.collect()
 
 
+def test_shingles_of_many_texts_take_bounded_memory():
+    """Workers keep what they once took, so hashing a slice must not take many times its size."""
+    texts = pa.array([f"{i} many words of a text " * 40 for i in range(4000)], pa.large_string())
+    tracemalloc.start()
+    hashes, owner = shingle_sets(texts, 5)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 20 * texts.nbytes
+    alone = [shingle_sets(texts.slice(i, 1), 5)[0] for i in (0, 1999, 3999)]
+    assert [hashes[owner == i].tolist() for i in (0, 1999, 3999)] == [a.tolist() for a in alone]
+
+
+def test_long_texts_reach_python_in_small_batches(spark):
+    """10,000 texts at once would fill the memory beside the heap."""
+
+    def sizes(batches):
+        for batch in batches:
+            yield pa.RecordBatch.from_arrays([pa.array([batch.num_rows])], ["n"])
+
+    texts = spark.range(0, 4000, 1, 1).select(F.repeat(F.lit("x"), 10_000).alias("text"))
+    with small_batches(spark):
+        rows = [r.n for r in texts.mapInArrow(sizes, "n long").collect()]
+    assert sum(rows) == 4000 and max(rows) * 10_000 <= BATCH_BYTES + 10_000
+    assert [r.n for r in texts.mapInArrow(sizes, "n long").collect()] == [4000]
+
+
 def test_near_duplicate_stage_keeps_texts_without_words_and_one_of_each_group(spark):
     text = " ".join(map(str, range(60)))
     docs = spark.createDataFrame([(1, text, 0), (1, text, 0), (None, text + " end", 0), (3, None, 0), (4, "", 0)], DOCS)
